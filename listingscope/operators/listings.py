@@ -21,14 +21,18 @@ from listingscope.functions.cleaning import clean_columns, iso_instant
 from listingscope.markets import MarketSpec
 
 
-def latest_per_listing(log: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key``: the latest sighting by publication, page, position."""
+def latest_per_listing(log: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One row per key: the latest sighting by publication, page, position.
+
+    ``keys`` is ``("id",)`` within one crawl, or ``("crawl_id", "id")`` to
+    reduce many crawls at once.
+    """
     order = [
         iso_instant("publishedDate").desc_nulls_last(),
         F.col("page").desc_nulls_last(),
         F.col("position").desc_nulls_last(),
     ]
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return (log.withColumn("_rank", F.row_number().over(w))
                .where(F.col("_rank") == 1)
                .drop("_rank"))
@@ -41,8 +45,13 @@ def tracked_values(crawl: DataFrame, market: MarketSpec) -> DataFrame:
     return latest_per_listing(crawl.select(*needed)).select(*cols)
 
 
-def current_listings(crawl: DataFrame, market: MarketSpec, host: str | None = None) -> DataFrame:
-    """Cleaned current listings: one row per id of one crawl."""
+def current_listings(crawl: DataFrame, market: MarketSpec, host: str | None = None,
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned current listings: one row per id of one crawl.
+
+    ``by`` names extra grouping columns (such as ``crawl_id``) that are kept
+    in front, to build the listings of several crawls in one pass.
+    """
     raw_needed = {
         "id", "creationDate", "title", "url", "km", "year", "cubicCapacity",
         "location_mainProvince", "fuelType", "isFinanced", "isCertified", "isProfessional",
@@ -50,5 +59,5 @@ def current_listings(crawl: DataFrame, market: MarketSpec, host: str | None = No
     }
     raw_needed |= {c for c in ("price_financedAmount", "price_hasTaxes", "warranty_months", "hasStock",
                                "environmentalLabel", "warranty_literal") if c in market.tracked_columns}
-    latest = latest_per_listing(crawl.select(*sorted(raw_needed)))
-    return latest.select(*clean_columns(market, market.current_columns, host))
+    latest = latest_per_listing(crawl.select(*by, *sorted(raw_needed)), keys=(*by, "id"))
+    return latest.select(*by, *clean_columns(market, market.current_columns, host))

@@ -74,7 +74,7 @@ def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         part = df.select("id", "title", "km", "price", "fuel_type", "offer_type", "main_province",
                          F.lit(market).alias("market"))
         listings = part if listings is None else listings.unionByName(part)
-    return S.saved_search_matches(read_table(spark, data_dir, "saved_searches"), listings)
+    return S.saved_search_matches(read_table(spark, data_dir, "saved_searches"), listings).select("search_id", "id")
 
 
 def refine_results(spark: SparkSession, data_dir: str, conditions=(("price", ">=", 2000), ("title", "contains", "a")),
