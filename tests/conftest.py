@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from listingscope.session import build_session
+from listingscope.session import build_session, checkpoint_root
 
 
 def data_root() -> str:
@@ -18,6 +18,7 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", scratch)
+    checkpoint_root(s)
     yield s
 
 
