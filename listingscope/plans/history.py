@@ -34,11 +34,16 @@ def snapshot_max_time(snapshot: DataFrame):
 def number_crawls(crawls: DataFrame, after=None) -> DataFrame:
     """Crawls later than ``after``, numbered k = 1..K by time.
 
-    The crawl list has one row per crawl, so the unpartitioned window that
-    numbers it moves a few hundred rows, not listing data.
+    The crawl list has one row per crawl (two a day), so it is resolved once
+    and kept as a local relation: every later join against it is a cheap
+    broadcast, and the log is not rescanned for each use.
     """
     c = crawls if after is None else crawls.where(F.col("crawl_ts") > F.lit(after).cast("timestamp_ntz"))
-    return c.withColumn("k", F.row_number().over(Window.orderBy("crawl_ts", "crawl_id")))
+    rows = sorted(((r["crawl_id"], r["crawl_ts"]) for r in c.select("crawl_id", "crawl_ts").collect()),
+                  key=lambda x: (x[1], x[0]))
+    spark = crawls.sparkSession
+    return spark.createDataFrame([(cid, ts, k) for k, (cid, ts) in enumerate(rows, start=1)],
+                                 "crawl_id bigint, crawl_ts timestamp_ntz, k int")
 
 
 def observations(spark: SparkSession, data_dir: str, market: MarketSpec, crawls: DataFrame) -> DataFrame:

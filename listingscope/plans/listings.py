@@ -14,6 +14,7 @@ from listingscope.functions.cleaning import iso_instant
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import search as S
 from listingscope.operators.listings import current_listings, latest_per_listing, tracked_values
+from listingscope.session import checkpoint_root
 from listingscope.sources.tables import crawl_rows, read_table, sightings
 
 
@@ -74,6 +75,10 @@ def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         part = df.select("id", "title", "km", "price", "fuel_type", "offer_type", "main_province",
                          F.lit(market).alias("market"))
         listings = part if listings is None else listings.unionByName(part)
+    checkpoint_root(spark)
+    # Every routing branch reads the listings; build them once (a reliable
+    # checkpoint in the shared folder) instead of once per branch.
+    listings = listings.checkpoint(eager=True)
     return S.saved_search_matches(read_table(spark, data_dir, "saved_searches"), listings).select("search_id", "id")
 
 
