@@ -133,11 +133,14 @@ class SnapshotStore:
         return None if c is None else _ts_value(c["max_ts"])
 
     # -- writing -------------------------------------------------------------
-    def _write(self, gen: int, batch: int, rows: DataFrame, applied: list, max_ts) -> dict:
+    def _write(self, gen: int, batch: int, rows: DataFrame, applied: list) -> dict:
+        path = f"{self.root}/gen={gen}/batch={batch}"
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        (rows.select(*self.columns).withColumn("state", state)
-             .write.mode("overwrite").partitionBy("state")
-             .parquet(f"{self.root}/gen={gen}/batch={batch}"))
+        rows.select(*self.columns).withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
+        # The history's latest time, read from the part just written (the
+        # input plan is not run a second time).
+        max_ts = self.spark.read.schema(self.schema).parquet(path).agg(
+            F.greatest(F.max("valid_from"), F.max("valid_to")).alias("m")).first()["m"]
         commit = {"gen": gen, "batch": batch, "max_ts": _ts_text(max_ts),
                   "applied": [[int(i), _ts_text(t)] for i, t in applied]}
         self.files.write_text_atomic(f"{self.root}/_commits/{batch:09d}.json", json.dumps(commit))
@@ -152,10 +155,8 @@ class SnapshotStore:
         prev = self.last_commit()
         gen = 0 if prev is None else prev["gen"] + 1
         batch = 0 if prev is None else prev["batch"] + 1
-        row = snapshot.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("m")).first()
-        max_ts = None if row is None else row["m"]
         done = {i: t for i, t in (self.applied() + list(applied))}
-        return self._write(gen, batch, snapshot, sorted(done.items(), key=lambda x: (x[1], x[0])), max_ts)
+        return self._write(gen, batch, snapshot, sorted(done.items(), key=lambda x: (x[1], x[0])))
 
     def publish_step(self, rows: DataFrame, applied: list) -> dict:
         """Publish the result of applying later crawls to the open versions.
