@@ -110,8 +110,11 @@ class SnapshotStore:
         c = self.last_commit()
         if c is None:
             return None
-        g = self._generation(c)
-        return g.where((F.col("batch") == c["batch"]) & (F.col("state") == "open")).select(*self.columns)
+        # Read the one folder directly: no listing of every batch of the generation.
+        path = f"{self.root}/gen={c['gen']}/batch={c['batch']}/state=open"
+        if not self.files.exists(path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.columns)
 
     def snapshot(self) -> DataFrame | None:
         """The published snapshot: every closed part plus the last open part."""
