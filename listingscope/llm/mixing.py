@@ -95,6 +95,13 @@ def mix(docs: DataFrame, weights: list[float] = (1, 2, 3), max_epochs: int = 3,
                 (F.col("size") * copies).cast("long").alias("taken"), *keep)
 
 
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as it is taken, all columns unchanged."""
+    taken = mix(docs).where("copies > 0").select("doc_id", "copies").distinct()
+    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
+        .select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed with the weights 1, 2, 3 repeating over the sources, three epochs at most."""
     return mix(table(spark, data_dir, "documents"))

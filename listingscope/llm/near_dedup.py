@@ -11,7 +11,8 @@ Texts with equal sets are one class, found before any comparison, and only
 classes are compared.  A band shared by many classes is not expanded into all
 pairs: members are compared with a few pivots, the classes found linked are
 merged, and further pivots are drawn only while the band still holds different
-groups.  Every pair of different groups in a band is compared in the end.
+groups.  Every pair of different groups in a band is compared in the end, unless
+a 512-bit summary of their sets already proves that they share too little.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,7 +36,10 @@ MIN_PERCENT = 75
 #: 32 bands of 4 coordinates miss a pair at 75 % similarity five times in a million.
 BANDS, BAND_ROWS = 32, 4
 UNIVERSE_BITS = 22
+#: Each shingle of a set marks one bit of this many 64-bit words.
+MARK_WORDS = 8
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SET_SCHEMA = "id long, items array<long>, size long, marks array<long>"
 
 
 @lru_cache(maxsize=1)
@@ -73,18 +77,35 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["doc_id"],
-                            "items": [shingles(t, SHINGLE_WORDS).view(np.int64) for t in batch["text"]]})
+        sets = [shingles(t, SHINGLE_WORDS) for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["doc_id"], "items": [s.view(np.int64) for s in sets],
+                            "size": [len(s) for s in sets], "marks": [_marks(s) for s in sets]})
+
+
+def _marks(items: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * MARK_WORDS, dtype=bool)
+    bits[(items % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
+def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return 100 * shared >= MIN_PERCENT * (size_a + size_b - shared)
+
+
+def _most_shared(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column) -> Column:
+    """An upper bound of the shingles two sets share: a mark that one of them lacks is a shingle it lacks."""
+    def lacking(x: Column, y: Column) -> Column:
+        bits = (F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(MARK_WORDS))
+        return sum(bits, F.lit(0))
+    return F.least(size_a - lacking(marks_a, marks_b), size_b - lacking(marks_b, marks_a))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left, right = (sets.select(F.col("id").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
     shared = F.size(F.array_intersect("a_items", "b_items"))
-    return pairs.join(left, "a").join(right, "b") \
-        .withColumn("shared", shared).where(
-            100 * F.col("shared") >= MIN_PERCENT * (F.size("a_items") + F.size("b_items") - F.col("shared"))) \
-        .select("a", "b")
+    return pairs.join(left, "a").join(right, "b").withColumn("shared", shared) \
+        .where(_similar(F.col("shared"), F.size("a_items"), F.size("b_items"))).select("a", "b")
 
 
 def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -106,14 +127,17 @@ def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         sizes = known.groupBy("band", "group").agg(F.count(F.lit(1)).alias("turn"))
         turns = known.join(sizes, ["band", "group"]) if groups is not None else known.withColumn("turn", F.lit(0))
         chosen = settled(turns.withColumn("rank", rank).where(F.col("rank") <= pivots)
-                         .select("band", F.col("id").alias("a"), F.col("group").alias("a_group")))
-        pairs = known.join(chosen, "band").where("group != a_group") \
+                         .select("band", F.col("id").alias("a"), F.col("group").alias("a_group"),
+                                 F.col("size").alias("a_size"), F.col("marks").alias("a_marks")))
+        size, a_size = F.col("size"), F.col("a_size")
+        possible = _similar(_most_shared(size, F.col("marks"), a_size, F.col("a_marks")), size, a_size)
+        pairs = known.join(chosen, "band").where((F.col("group") != F.col("a_group")) & possible) \
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         links = _linked(pairs, sets)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("group").alias("a"), F.col("id").alias("b")))
         groups = connect(links)
-        members = known.select("band", "id").join(
+        members = known.drop("group").join(
             chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
         pivots = min(64, pivots * 4)
 
@@ -134,8 +158,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = settled(entries.join(crowded, "band"))
     compared = members.select(F.col("id").alias("doc_id")).distinct()
     sets = settled(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                   .mapInPandas(_sets, "id long, items array<long>"))
-    groups = _groups(members, sets)
+                   .mapInPandas(_sets, SET_SCHEMA))
+    groups = _groups(settled(members.join(sets.drop("items"), "id")), sets)
     component = F.col("id")
     if groups is not None:
         classes, component = classes.join(groups, "id", "left"), F.coalesce("group", "id")

@@ -48,7 +48,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def numbered(df: DataFrame, key: str, order: str, out: str, bins: int = 64) -> DataFrame:
+def numbered(df: DataFrame, key: str, order: str, out: str, bins: int = 1024) -> DataFrame:
     """Number the rows of each ``key`` from 0 without gaps, also where one key holds most rows.
 
     Rows are dealt into ``bins`` by a hash of ``order``; each bin is numbered
