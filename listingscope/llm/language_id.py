@@ -119,7 +119,7 @@ def learn_from(labelled: DataFrame) -> LanguageModel:
 
     rows = chosen.select("doc_id", "text", "lang").mapInPandas(count, "doc_id long, lang string, at array<int>, n array<int>") \
         .toPandas().sort_values("doc_id", kind="stable")
-    return train([(np.asarray(a), np.asarray(n)) for a, n in zip(rows["at"], rows["n"])], list(rows["lang"]))
+    return train([(np.asarray(a, dtype=np.int64), np.asarray(n, dtype=np.int64)) for a, n in zip(rows["at"], rows["n"])], list(rows["lang"]))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
