@@ -126,7 +126,10 @@ def snapshot_update(spark: SparkSession, data_dir: str, market: MarketSpec | str
     latest_time = store.max_time()
     if t is None or crawl_id in applied_ids or (latest_time is not None and t <= latest_time):
         return store.snapshot()
-    tracked = tracked_values(crawl_rows(sightings(spark, data_dir, m), crawl_id), m)
+    landed = crawl_rows(sightings(spark, data_dir, m), crawl_id)
+    if landed.isEmpty():  # nothing landed yet: no reason to take every listing for removed
+        return store.snapshot()
+    tracked = tracked_values(landed, m)
     store.publish_step(H.apply_crawl(store.open_versions(), tracked, t, m), [(crawl_id, t)])
     return store.snapshot()
 
@@ -160,8 +163,11 @@ def crawl_changes(spark: SparkSession, data_dir: str, crawl_id: int | None = Non
         t = crawl_time(spark, data_dir, CARS, crawl_id)
         if t is None:
             return spark.createDataFrame([], "id string, status string")
+    landed = crawl_rows(sightings(spark, data_dir, CARS), crawl_id)
+    if landed.isEmpty():
+        return spark.createDataFrame([], "id string, status string")
     before = backfilled(spark, data_dir, CARS, before=t)
-    tracked = tracked_values(crawl_rows(sightings(spark, data_dir, CARS), crawl_id), CARS)
+    tracked = tracked_values(landed, CARS)
     return H.classify(before, tracked, CARS).select("id", "status")
 
 

@@ -57,16 +57,20 @@ def refresh_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
         if store.last_commit() is None:
             store.publish_full(base, [])
         landed_crawls = raw.select("crawl_id").distinct()
-        done = {i for i, _ in store.applied()}
+        done = dict(store.applied())
         crawls = (finished.where(F.col("market") == m.name).select("crawl_id", "crawl_ts")
                   .join(landed_crawls, "crawl_id", "left_semi")
                   .where(~F.col("crawl_id").isin(list(done)) if done else F.lit(True)))
-        numbered = number_crawls(crawls, store.max_time())
-        todo = [(r["crawl_id"], r["crawl_ts"]) for r in numbered.collect()]
+        todo = [(r["crawl_id"], r["crawl_ts"]) for r in number_crawls(crawls, snapshot_max_time(base)).collect()]
+        # A crawl older than one applied before changes what followed: rebuild from the stored snapshot.
+        late = bool(todo and done) and min(t for _, t in todo) < max(done.values())
         if todo:
+            listed = sorted([*done.items(), *todo] if late else todo, key=lambda x: (x[1], x[0]))
+            numbered = number_crawls(spark.createDataFrame(listed, "crawl_id bigint, crawl_ts timestamp_ntz"))
             obs_rows = H.tracked_per_crawl(raw.join(F.broadcast(numbered.select("crawl_id")), "crawl_id",
                                                     "left_semi"), m)
-            store.publish_step(H.backfill(store.open_versions(), obs_rows, numbered, m), todo)
+            history = H.backfill(base if late else store.open_versions(), obs_rows, numbered, m)
+            (store.publish_full if late else store.publish_step)(history, todo)
         snapshot = store.snapshot()
 
         # Current listings from the latest finished landed crawl.
