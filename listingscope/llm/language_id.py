@@ -117,9 +117,10 @@ def learn_from(labelled: DataFrame) -> LanguageModel:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "at": [np.flatnonzero(n) for n in found],
                                 "n": [n[n > 0] for n in found]})
 
-    rows = chosen.select("doc_id", "text", "lang").mapInPandas(count, "doc_id long, lang string, at array<int>, n array<int>") \
-        .toPandas().sort_values("doc_id", kind="stable")
-    return train([(np.asarray(a, dtype=np.int64), np.asarray(n, dtype=np.int64)) for a, n in zip(rows["at"], rows["n"])], list(rows["lang"]))
+    rows = chosen.select("doc_id", "text", "lang") \
+        .mapInPandas(count, "doc_id long, lang string, at array<int>, n array<int>").toPandas().sort_values("doc_id", kind="stable")
+    counts = [(np.asarray(a, dtype=np.int64), np.asarray(n, dtype=np.int64)) for a, n in zip(rows["at"], rows["n"])]
+    return train(counts, list(rows["lang"]))
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
