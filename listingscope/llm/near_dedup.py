@@ -12,7 +12,8 @@ classes are compared.  A band shared by many classes is not expanded into all
 pairs: members are compared with a few pivots, the classes found linked are
 merged, and further pivots are drawn only while the band still holds different
 groups.  Every pair of different groups in a band is compared in the end, unless
-a 512-bit summary of their sets already proves that they share too little.
+a 1024-bit summary of their sets already proves that they share too little.  A
+crowded band is split over several tasks, and each gets the band's pivots.
 """
 
 from __future__ import annotations
@@ -33,13 +34,20 @@ from listingscope.llm.words import mixed, shingles
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
+#: Sets are that similar if this many times their symmetric difference is at most the sum of their sizes.
+MOST_APART = (100 + MIN_PERCENT) // (100 - MIN_PERCENT)
 #: 32 bands of 4 coordinates miss a pair at 75 % similarity five times in a million.
 BANDS, BAND_ROWS = 32, 4
 UNIVERSE_BITS = 22
 #: Each shingle of a set marks one bit of this many 64-bit words.
-MARK_WORDS = 8
+MARK_WORDS = 16
+#: Members of a band that one task compares with the pivots.
+BAND_PART = 512
+#: Pivots grow by this factor from round to round, up to the most a band gets at once.
+PIVOT_GROWTH, MOST_PIVOTS = 16, 4096
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
-SET_SCHEMA = "id long, items array<long>, size long, marks array<long>"
+MARKS = [f"mark{i}" for i in range(MARK_WORDS)]
+SET_SCHEMA = "id long, items array<long>, size long, " + ", ".join(f"{m} long" for m in MARKS)
 
 
 @lru_cache(maxsize=1)
@@ -78,8 +86,9 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t, SHINGLE_WORDS) for t in batch["text"]]
+        marks = np.array([_marks(s) for s in sets], dtype=np.int64).reshape(-1, MARK_WORDS)
         yield pd.DataFrame({"id": batch["doc_id"], "items": [s.view(np.int64) for s in sets],
-                            "size": [len(s) for s in sets], "marks": [_marks(s) for s in sets]})
+                            "size": [len(s) for s in sets], **dict(zip(MARKS, marks.T))})
 
 
 def _marks(items: np.ndarray) -> np.ndarray:
@@ -88,16 +97,15 @@ def _marks(items: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return 100 * shared >= MIN_PERCENT * (size_a + size_b - shared)
+def _may_link(size_a: Column, size_b: Column) -> Column:
+    """Whether sets of these sizes and marks can share 75 % of their union.
 
-
-def _most_shared(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column) -> Column:
-    """An upper bound of the shingles two sets share: a mark that one of them lacks is a shingle it lacks."""
-    def lacking(x: Column, y: Column) -> Column:
-        bits = (F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(MARK_WORDS))
-        return sum(bits, F.lit(0))
-    return F.least(size_a - lacking(marks_a, marks_b), size_b - lacking(marks_b, marks_a))
+    They do if at most a seventh of their summed sizes lies in only one of them.
+    Every mark that only one set has stands for at least one such shingle.
+    """
+    marks = (F.bit_count(F.col(m).bitwiseXOR(F.col(f"a_{m}"))) for m in MARKS)
+    most = size_a + size_b
+    return (MOST_APART * F.abs(size_a - size_b) <= most) & (MOST_APART * sum(marks, F.lit(0)) <= most)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -105,7 +113,8 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left, right = (sets.select(F.col("id").alias(x), F.col("items").alias(f"{x}_items")) for x in "ab")
     shared = F.size(F.array_intersect("a_items", "b_items"))
     return pairs.join(left, "a").join(right, "b").withColumn("shared", shared) \
-        .where(_similar(F.col("shared"), F.size("a_items"), F.size("b_items"))).select("a", "b")
+        .where(100 * F.col("shared") >= MIN_PERCENT * (F.size("a_items") + F.size("b_items") - F.col("shared"))) \
+        .select("a", "b")
 
 
 def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,8 +126,9 @@ def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             known = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
         # bands that still hold different groups
-        mixed_bands = known.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-            .where("low < high").select("band")
+        mixed_bands = known.groupBy("band") \
+            .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")) \
+            .where("low < high").select("band", F.ceil(F.col("n") / BAND_PART).alias("parts"))
         known = settled(known.join(mixed_bands, "band"))
         if known.isEmpty():
             return groups
@@ -127,19 +137,19 @@ def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         sizes = known.groupBy("band", "group").agg(F.count(F.lit(1)).alias("turn"))
         turns = known.join(sizes, ["band", "group"]) if groups is not None else known.withColumn("turn", F.lit(0))
         chosen = settled(turns.withColumn("rank", rank).where(F.col("rank") <= pivots)
-                         .select("band", F.col("id").alias("a"), F.col("group").alias("a_group"),
-                                 F.col("size").alias("a_size"), F.col("marks").alias("a_marks")))
-        size, a_size = F.col("size"), F.col("a_size")
-        possible = _similar(_most_shared(size, F.col("marks"), a_size, F.col("a_marks")), size, a_size)
-        pairs = known.join(chosen, "band").where((F.col("group") != F.col("a_group")) & possible) \
+                         .select("band", "parts", F.col("id").alias("a"), F.col("group").alias("a_group"),
+                                 *(F.col(c).alias(f"a_{c}") for c in ["size", *MARKS])))
+        dealt = known.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        pivot_copies = chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        pairs = dealt.join(pivot_copies, ["band", "part"]).where((F.col("group") != F.col("a_group")) & _may_link(F.col("size"), F.col("a_size"))) \
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         links = _linked(pairs, sets)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("group").alias("a"), F.col("id").alias("b")))
         groups = connect(links)
-        members = known.drop("group").join(
+        members = known.drop("group", "parts").join(
             chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
-        pivots = min(64, pivots * 4)
+        pivots = min(MOST_PIVOTS, pivots * PIVOT_GROWTH)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
