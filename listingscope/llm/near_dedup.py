@@ -44,7 +44,7 @@ MARK_WORDS = 16
 #: Members of a band that one task compares with the pivots.
 BAND_PART = 512
 #: Pivots grow by this factor from round to round, up to the most a band gets at once.
-PIVOT_GROWTH, MOST_PIVOTS = 16, 4096
+PIVOT_GROWTH, MOST_PIVOTS = 64, 4096
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 MARKS = [f"mark{i}" for i in range(MARK_WORDS)]
 SET_SCHEMA = "id long, items array<long>, size long, " + ", ".join(f"{m} long" for m in MARKS)
@@ -143,10 +143,11 @@ def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         pivot_copies = chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         pairs = dealt.join(pivot_copies, ["band", "part"]).where((F.col("group") != F.col("a_group")) & _may_link(F.col("size"), F.col("a_size"))) \
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        links = _linked(pairs, sets)
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("group").alias("a"), F.col("id").alias("b")))
-        groups = connect(links)
+        links = settled(_linked(pairs, sets))
+        if groups is None:
+            groups = connect(links)
+        elif not links.isEmpty():
+            groups = connect(links.unionByName(groups.select(F.col("group").alias("a"), F.col("id").alias("b"))))
         members = known.drop("group", "parts").join(
             chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
         pivots = min(MOST_PIVOTS, pivots * PIVOT_GROWTH)
