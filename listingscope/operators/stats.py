@@ -58,63 +58,39 @@ def box_summary(df: DataFrame, value: str = "price", group: str | None = None, m
 
     ``method='midpoint'`` puts quantile p at 1-based position ``n*p + 0.5``;
     ``method='linear'`` at ``(n-1)*p + 1``; both interpolate linearly between
-    neighbours and clamp to the extremes.
+    neighbours and clamp to the extremes.  ``outliers`` repeats every value
+    outside the whiskers, so it grows with their number.
     """
     if method not in ("midpoint", "linear"):
         raise ValueError("method must be 'midpoint' or 'linear'")
     d = df.select(_group_col(df, group).alias("grp"), F.col(value).cast("double").alias("v")).where(
         F.col("v").isNotNull())
     counts = d.groupBy("grp", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("grp").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c") + 1)
-    sizes = counts.groupBy("grp").agg(F.sum("c").alias("n"))
+    whole = Window.partitionBy("grp")
+    running = whole.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("last_rank", F.sum("c").over(running)).withColumn("n", F.sum("c").over(whole))
 
-    def position(p):
+    def quantile(p):
         n = F.col("n").cast("double")
         raw = n * p + 0.5 if method == "midpoint" else (n - 1) * p + 1
-        return F.least(F.greatest(raw, F.lit(1.0)), n)
-
-    probes = []
-    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        pos = position(p)
-        base = F.floor(pos)
-        probes.append(sizes.select("grp", F.lit(name).alias("q"), F.lit("a").alias("side"),
-                                   base.cast("bigint").alias("rank"), (pos - base).alias("frac")))
-        probes.append(sizes.select("grp", F.lit(name).alias("q"), F.lit("b").alias("side"),
-                                   F.least(base + 1, F.col("n")).cast("bigint").alias("rank"),
-                                   (pos - base).alias("frac")))
-    pr = probes[0]
-    for p in probes[1:]:
-        pr = pr.unionByName(p)
-    # Rank -> value: the distinct value whose cumulative range holds the rank.
-    hit = pr.join(cum.select(F.col("grp").alias("_g"), "v", "lo", "hi"),
-                  pr["grp"].eqNullSafe(F.col("_g")) & (F.col("rank") >= F.col("lo")) & (F.col("rank") <= F.col("hi")))
-    qv = hit.groupBy("grp", "q").agg(
-        F.max(F.when(F.col("side") == "a", F.col("v"))).alias("xa"),
-        F.max(F.when(F.col("side") == "b", F.col("v"))).alias("xb"),
-        F.max("frac").alias("frac"))
-    qv = qv.withColumn("val", F.col("xa") + F.col("frac") * (F.col("xb") - F.col("xa")))
-    quart = qv.groupBy("grp").agg(
-        F.max(F.when(F.col("q") == "q1", F.col("val"))).alias("q1"),
-        F.max(F.when(F.col("q") == "median", F.col("val"))).alias("median"),
-        F.max(F.when(F.col("q") == "q3", F.col("val"))).alias("q3"))
-    quart = quart.join(sizes.withColumnRenamed("grp", "_gs"), quart["grp"].eqNullSafe(F.col("_gs"))).drop("_gs")
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.select("grp", "n", "q1", "median", "q3",
-                          (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
-    j = counts.join(fences.withColumnRenamed("grp", "_g"), counts["grp"].eqNullSafe(F.col("_g")))
-    whisk = j.groupBy("grp").agg(
-        F.min(F.when(F.col("v") >= F.col("_lf"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("_uf"), F.col("v"))).alias("upper_whisker"))
-    out = fences.join(whisk.withColumnRenamed("grp", "_g"), fences["grp"].eqNullSafe(F.col("_g"))).drop("_g")
-    outl = counts.join(out.select(F.col("grp").alias("_g"), "lower_whisker", "upper_whisker"),
-                       counts["grp"].eqNullSafe(F.col("_g")))
-    outl = outl.where((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
-    outl = outl.groupBy("grp").agg(F.array_sort(F.flatten(F.collect_list(
-        F.array_repeat("v", F.col("c").cast("int"))))).alias("outliers"))
-    res = out.join(outl.withColumnRenamed("grp", "_g"), out["grp"].eqNullSafe(F.col("_g")), "left")
-    return res.select("grp", F.col("n").cast("bigint"), "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                      F.coalesce("outliers", F.array().cast("array<double>")).alias("outliers"))
+        position = F.least(F.greatest(raw, F.lit(1.0)), n)
+        below = F.floor(position)
+        # the value at a rank is the least one whose last rank reaches it
+        left, right = (F.min(F.when(F.col("last_rank") >= rank, F.col("v"))).over(whole)
+                       for rank in (below, F.least(below + 1, F.col("n"))))
+        return left + (position - below) * (right - left)
+
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    boxes = (ranked.select("grp", "v", "c", "n", quantile(0.25).alias("q1"), quantile(0.5).alias("median"),
+                           quantile(0.75).alias("q3"))
+             .withColumn("lower_whisker", F.min(F.when(F.col("v") >= F.col("q1") - reach, F.col("v"))).over(whole))
+             .withColumn("upper_whisker", F.max(F.when(F.col("v") <= F.col("q3") + reach, F.col("v"))).over(whole)))
+    outside = (F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))
+    same = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker"]
+    return boxes.groupBy("grp").agg(
+        *(F.max(c).alias(c) for c in same),
+        F.array_sort(F.flatten(F.collect_list(
+            F.when(outside, F.array_repeat("v", F.col("c").cast("int")))))).alias("outliers"))
 
 
 def price_summary(df: DataFrame, keys: list[str]) -> DataFrame:
