@@ -1,16 +1,23 @@
 """Land result pages as they arrive, flattened into the raw log exactly once.
 
-Output is partitioned by market, crawl and page, and each micro-batch
-overwrites only the page partitions it carries (dynamic partition
-overwrite).  A page read again later replaces the earlier read's rows; an
-older read arriving after a newer one is dropped.  Replaying a micro-batch
-rewrites the same partitions with the same rows.
+Rows are only ever added, in parts partitioned by market and crawl.  Beside
+them every page read is recorded, also one without items, and the landed log is
+the rows of each page's latest read.  So a page read again replaces the earlier
+read, an older read arriving late changes nothing, and no batch reads or
+rewrites rows that landed before.  A replayed batch adds the same reads once
+more, and of equal reads one counts.
+
+Layout::
+
+    rows/part=<N>/market=<M>/crawl_id=<C>/   flattened items of a batch
+    reads/part=<N>/                          its page reads, written last
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listingscope.session import work_dir
 from listingscope.sources import feed
@@ -19,24 +26,34 @@ from listingscope.sources.tables import table_path
 from listingscope.streaming.common import run_until_caught_up, table_stream
 
 
+ROW_COLUMNS = [*feed.PAGE_COLUMNS, *(name for name, _ in feed.RAW_ITEM_COLUMNS)]
+
+
 def feed_batch_handler(spark: SparkSession, out: str):
     files = HadoopFiles(spark, out)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        landed = [int(n.split("=")[1]) for n in files.list_names(f"{out}/reads") if n.startswith("part=")]
+        part = max(landed, default=-1) + 1
         pages = feed.latest_reads(batch)
-        if files.exists(out):
-            landed = (spark.read.parquet(out).groupBy("market", "crawl_id", "page")
-                      .agg(F.max("fetched_at").alias("_landed_at")))
-            pages = (pages.join(landed, ["market", "crawl_id", "page"], "left")
-                          .where(F.col("_landed_at").isNull() | (F.col("fetched_at") >= F.col("_landed_at")))
-                          .drop("_landed_at"))
-        rows = feed.flatten_items(pages)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("market", "crawl_id", "page").parquet(out))
+        feed.flatten_items(pages).write.mode("overwrite").partitionBy("market", "crawl_id") \
+            .parquet(f"{out}/rows/part={part}")
+        pages.select(*feed.PAGE_KEY, "fetched_at").write.mode("overwrite").parquet(f"{out}/reads/part={part}")
 
     return handle
 
 
+def landed_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The landed raw log: the rows of the latest read of every page."""
+    schema = feed.flatten_items(spark.createDataFrame([], feed.page_schema())).schema
+    if not HadoopFiles(spark, out).exists(f"{out}/reads"):
+        return spark.createDataFrame([], schema)
+    reads = spark.read.parquet(f"{out}/reads")
+    latest = reads.groupBy(*feed.PAGE_KEY).agg(F.max(F.struct("fetched_at", "part"))["part"].alias("part"))
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("part", T.IntegerType())])).parquet(f"{out}/rows")
+    return rows.join(latest, [*feed.PAGE_KEY, "part"], "left_semi").select(*ROW_COLUMNS)
+
+
 def land_feed_stream(spark: SparkSession, pages_path: str, out: str | None = None,
                      checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the page stream until caught up; return the landed raw rows."""
@@ -44,11 +61,10 @@ def land_feed_stream(spark: SparkSession, pages_path: str, out: str | None = Non
     stream = table_stream(spark, pages_path, feed.page_schema(), files_per_batch)
     run_until_caught_up(stream, feed_batch_handler(spark, out),
                         checkpoint or f"{out}_checkpoint")
-    landed = spark.read.parquet(out)
-    cols = ["market", "crawl_id", "crawl_ts", "page", "position", "fetched_at"]
-    return landed.select(*cols, *[c for c, _ in feed.RAW_ITEM_COLUMNS])
+    return landed_rows(spark, out)
 
 
-def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows landed from the stream of result pages."""
-    return land_feed_stream(spark, table_path(data_dir, "feed_pages"))
+def streaming_feed_ingest(spark: SparkSession, data_dir: str, out: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Raw rows landed from the stream of result pages; give ``out`` to resume an earlier run."""
+    return land_feed_stream(spark, table_path(data_dir, "feed_pages"), out, checkpoint)
