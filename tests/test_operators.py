@@ -59,7 +59,7 @@ def test_saved_searches_match_like_single_searches(spark):
         (6, "motorcycles", None, None, None, None, None, None, None, None),
     ], "search_id bigint, market string, title_query string, km_min int, km_max int, price_min double, "
        "price_max double, fuels array<string>, offers array<string>, provinces array<string>")
-    got = sorted((r["search_id"], r["id"]) for r in S.saved_search_matches(searches, cur, salt_buckets=3).collect())
+    got = sorted((r["search_id"], r["id"]) for r in S.saved_search_matches(searches, cur, part_rows=2).collect())
     # brute force: every saved search run on its own as an ad-hoc search
     want = []
     for r in searches.collect():
