@@ -26,19 +26,25 @@ def creation_bounds(kept: DataFrame):
     return row["lo"], row["hi"]
 
 
-def daily_prices(history: DataFrame, as_of, carry: tuple[str, ...] = ()) -> DataFrame:
+def daily_prices(history: DataFrame, as_of, carry: tuple[str, ...] = (), wanted: DataFrame | None = None,
+                 days: int | None = None) -> DataFrame:
     """End-of-day price of every live listing for each day of the trailing year.
 
     ``history`` is a cleaned history (``valid_to`` never NULL).  The market's
     creation-date bounds clip the series; with no creation dates there are no
-    rows.  ``carry`` names extra version columns to keep on each day.
+    rows.  ``carry`` names extra version columns to keep on each day.  Only the
+    listings in ``wanted`` (a column ``id``) and the last ``days`` days are
+    expanded, if given; the bounds are always those of the whole market.
     """
     kept = last_version_of_day(history)
     lo_c, hi_c = creation_bounds(kept)
     if lo_c is None or hi_c is None:
         return kept.limit(0).select(F.lit(None).cast("date").alias("date_key"), "id", "scd_id", "price", *carry)
+    if wanted is not None:
+        kept = last_version_of_day(history.join(wanted, "id", "left_semi"))
     end = F.lit(as_of).cast("date")
-    lo = F.greatest(F.to_date("valid_from"), F.lit(lo_c), F.add_months(end, -12))
+    since = F.add_months(end, -12) if days is None else F.greatest(F.add_months(end, -12), F.date_sub(end, days - 1))
+    lo = F.greatest(F.to_date("valid_from"), F.lit(lo_c), since)
     hi = F.least(F.date_sub(F.to_date("valid_to"), 1), F.lit(hi_c), end)
     spans = kept.select("id", "scd_id", "price", *carry, lo.alias("_lo"), hi.alias("_hi"))
     # Bounds are checked first: sequence would count backwards otherwise.

@@ -7,7 +7,7 @@ aggregation, so a hot key never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingscope.functions.cleaning import is_iso_datetime
@@ -66,16 +66,15 @@ def interval_overlaps(snapshot: DataFrame, distant_future: str = "2040-01-01 00:
     ).distinct()
 
 
-def validation_failures(log: DataFrame) -> DataFrame:
-    """One row per sighting and failed rule: unreadable dates, bad price, no URL."""
+def failed_rules() -> Column:
+    """The required-value rules a sighting fails: unreadable dates, bad price, no URL."""
     reasons = F.array(
         F.when(~is_iso_datetime("creationDate"), F.lit("creation_date")),
         F.when(~is_iso_datetime("publishedDate"), F.lit("published_date")),
         F.when(F.col("price_amount").isNull() | F.isnan("price_amount") | (F.col("price_amount") < 0), F.lit("price")),
         F.when(F.col("url").isNull(), F.lit("url")),
     )
-    return log.select("crawl_id", "id", "page", "position",
-                      F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))
+    return F.filter(reasons, lambda r: r.isNotNull())
 
 
 def repeated_ids(log: DataFrame) -> DataFrame:

@@ -8,15 +8,19 @@ the history is skipped, so applying a crawl twice changes nothing.
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import history as H
 from listingscope.operators.listings import tracked_values
-from listingscope.session import work_dir
-from listingscope.sources.store import SnapshotStore
-from listingscope.sources.tables import crawl_rows, manifests, sightings, stored_snapshot
+from listingscope.session import checkpoint_root, work_dir
+from listingscope.sources.store import HadoopFiles, NotPublished, SnapshotStore
+from listingscope.sources.tables import (crawl_rows, manifests, rows_of_crawls, sightings, stored_snapshot,
+                                         table_path)
 
 
 def finished_crawls(spark: SparkSession, data_dir: str, market: MarketSpec) -> DataFrame:
@@ -48,7 +52,8 @@ def number_crawls(crawls: DataFrame, after=None) -> DataFrame:
 
 def observations(spark: SparkSession, data_dir: str, market: MarketSpec, crawls: DataFrame) -> DataFrame:
     """Tracked values per (crawl, id) for the given crawls only."""
-    log = sightings(spark, data_dir, market).join(F.broadcast(crawls.select("crawl_id")), "crawl_id", "left_semi")
+    ids = [r["crawl_id"] for r in crawls.select("crawl_id").collect()]
+    log = rows_of_crawls(sightings(spark, data_dir, market), ids)
     return H.tracked_per_crawl(log, market)
 
 
@@ -84,6 +89,59 @@ def published_backfill(spark: SparkSession, data_dir: str, market: MarketSpec,
     return store.snapshot()
 
 
+def apply_finished(spark: SparkSession, data_dir: str, market: MarketSpec, store: SnapshotStore,
+                   finished: list[tuple[int, datetime]]) -> None:
+    """Apply the finished crawls that a store lacks, all in one pass.
+
+    Crawls later than everything applied only touch the open versions.  A
+    crawl older than one applied before changes what followed it, so the
+    history is then rebuilt from the stored snapshot.  Crawls without landed
+    rows wait until they have some.
+    """
+    done = dict(store.applied())
+    fresh = {c: t for c, t in finished if c not in done}
+    if store.last_commit() is not None and not fresh:
+        return
+    base = stored_snapshot(spark, data_dir, market)
+    base_max = snapshot_max_time(base)
+    fresh = {c: t for c, t in fresh.items() if base_max is None or t > base_max}
+    landed = {r["crawl_id"] for r in rows_of_crawls(sightings(spark, data_dir, market), fresh)
+              .select("crawl_id").distinct().collect()} if fresh else set()
+    todo = [(c, t) for c, t in fresh.items() if c in landed]
+    first = store.last_commit() is None
+    if not todo:
+        if first:
+            store.publish_full(base, [])
+        return
+    rebuild = first or bool(done) and min(t for _, t in todo) < max(done.values())
+    crawls = [*done.items(), *todo] if rebuild else todo
+    numbered = number_crawls(spark.createDataFrame(crawls, "crawl_id bigint, crawl_ts timestamp_ntz"))
+    seen = observations(spark, data_dir, market, numbered)
+    history = H.backfill(base if rebuild else store.open_versions(), seen, numbered, market)
+    (store.publish_full if rebuild else store.publish_step)(history, todo)
+
+
+def shared_history(spark: SparkSession, data_dir: str, market: MarketSpec) -> DataFrame:
+    """The market's history with every finished crawl, kept in one store for all jobs.
+
+    The store lies in the checkpoint folder and belongs to the stored snapshot
+    it started from.  Each call applies only crawls that are still missing; a
+    crawl once applied is final, so a log whose old crawls were edited needs a
+    new checkpoint folder.
+    """
+    table = table_path(data_dir, market.snapshot_table)
+    origin = hashlib.sha256(HadoopFiles(spark, table).fingerprint(table).encode()).hexdigest()[:16]
+    root = f"{checkpoint_root(spark)}/listingscope/history/{market.name}-{origin}"
+    store = SnapshotStore(spark, root, market.snapshot_schema())
+    finished = manifests(spark, data_dir, market.name).select("crawl_id", "crawl_ts").collect()
+    try:
+        apply_finished(spark, data_dir, market, store, [(r["crawl_id"], r["crawl_ts"]) for r in finished])
+    except NotPublished:  # another job was first
+        if store.last_commit() is None:
+            raise
+    return store.snapshot()
+
+
 def car_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Car history rebuilt from the stored snapshot and the whole crawl log."""
     return published_backfill(spark, data_dir, CARS)

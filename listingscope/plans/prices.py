@@ -1,8 +1,8 @@
 """Daily price jobs and the questions answered from them.
 
-Versions come from the rebuilt history (stored snapshot plus every later
-finished crawl), published to storage first so each job below starts from
-files rather than from the rebuild's lineage.
+Versions come from the market's shared history (stored snapshot plus every
+later finished crawl), which all jobs read from one store and which is only
+written when crawls are missing in it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import history as H
 from listingscope.operators import prices as PR
 from listingscope.operators import search as S
-from listingscope.plans.history import published_backfill
+from listingscope.plans.history import shared_history
 from listingscope.plans.listings import current_by_market
 from listingscope.sources.tables import read_table, sightings
 
@@ -26,15 +26,16 @@ def default_as_of(spark: SparkSession, data_dir: str, market: MarketSpec):
 
 
 def rebuilt_history(spark: SparkSession, data_dir: str, market: MarketSpec) -> DataFrame:
-    """Cleaned versions of the rebuilt history."""
-    return H.clean_history(published_backfill(spark, data_dir, market), market)
+    """Cleaned versions of the market's shared history."""
+    return H.clean_history(shared_history(spark, data_dir, market), market)
 
 
 def daily_prices_for(spark: SparkSession, data_dir: str, market: MarketSpec | str, as_of=None,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
+                     carry: tuple[str, ...] = (), wanted: DataFrame | None = None,
+                     days: int | None = None) -> DataFrame:
     m = market_spec(market)
     as_of = default_as_of(spark, data_dir, m) if as_of is None else as_of
-    return PR.daily_prices(rebuilt_history(spark, data_dir, m), as_of, carry)
+    return PR.daily_prices(rebuilt_history(spark, data_dir, m), as_of, carry, wanted, days)
 
 
 def daily_car_prices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -63,15 +64,17 @@ def creation_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "market string, min_creation date, max_creation date")
 
 
-def _all_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [daily_prices_for(spark, data_dir, m).withColumn("market", F.lit(m.name)) for m in (CARS, MOTORCYCLES)]
+def _daily_of(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+    """Daily prices of the wanted listings (market, id) only."""
+    parts = [daily_prices_for(spark, data_dir, m, wanted=wanted.where(F.col("market") == m.name).select("id"))
+             .withColumn("market", F.lit(m.name)) for m in (CARS, MOTORCYCLES)]
     return parts[0].unionByName(parts[1])
 
 
 def price_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price series of every requested listing, in date order."""
     req = read_table(spark, data_dir, "detail_requests").where(F.col("listing_id").isNotNull())
-    daily = _all_daily(spark, data_dir)
+    daily = _daily_of(spark, data_dir, req.select("market", F.col("listing_id").alias("id")))
     j = req.join(daily, (req["market"] == daily["market"]) & (req["listing_id"] == daily["id"]))
     return j.select("request_id", "date_key", "scd_id", "price").orderBy("request_id", "date_key", "scd_id")
 
@@ -79,16 +82,14 @@ def price_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Details card of each requested current listing: facts, first images, price history.
 
-    Price histories are aggregated only for requested listings (a semi-join
-    first), and every request is answered by one plan.
+    Price histories are expanded only for requested listings, and every
+    request is answered by one plan.
     """
     req = read_table(spark, data_dir, "detail_requests")
     facts = S.requested_listings(req, current_by_market(spark, data_dir),
                                  ["id", "title", "km", "price", "year", "fuel_type", "main_province", "resources"])
-    wanted = facts.select(F.col("_market").alias("market"), F.col("id").alias("_wid")).distinct()
-    daily = _all_daily(spark, data_dir)
-    series = (daily.join(wanted, (daily["market"] == wanted["market"]) & (daily["id"] == wanted["_wid"]), "left_semi")
-                   .groupBy("market", "id")
+    asked = req.select("market", F.col("listing_id").alias("id"))
+    series = (_daily_of(spark, data_dir, asked).groupBy("market", "id")
                    .agg(F.array_sort(F.collect_list(F.struct("date_key", "scd_id", "price"))).alias("_s")))
     series = series.select(F.col("market").alias("_sm"), F.col("id").alias("_sid"),
                            F.transform("_s", lambda x: F.struct(x["date_key"].alias("date_key"),
@@ -109,7 +110,7 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per car listing over its whole rebuilt history."""
-    return PR.listing_lifecycle(published_backfill(spark, data_dir, CARS))
+    return PR.listing_lifecycle(shared_history(spark, data_dir, CARS))
 
 
 def market_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from listingscope.operators import history as H
 from listingscope.operators import quality as Q
 from listingscope.plans.listings import current_for
 from listingscope.plans.prices import daily_prices_for, default_as_of
+from listingscope.session import work_dir
 from listingscope.sources.tables import manifests, read_table, sightings
 
 MARKET_RELATIONS = {
@@ -67,7 +68,7 @@ def check_unique_recent(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     parts = []
     for m in (CARS, MOTORCYCLES):
         d = default_as_of(spark, data_dir, m) if as_of is None else as_of
-        parts.append(Q.duplicate_recent(daily_prices_for(spark, data_dir, m, d), MARKET_RELATIONS[m.name][2], d))
+        parts.append(Q.duplicate_recent(daily_prices_for(spark, data_dir, m, d, days=4), MARKET_RELATIONS[m.name][2], d))
     return parts[0].unionByName(parts[1])
 
 
@@ -116,9 +117,22 @@ def snapshot_interval_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.interval_overlaps(snap)
 
 
-def validate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Car sightings failing a required-value rule, one row per failure."""
-    return Q.validation_failures(sightings(spark, data_dir, CARS))
+def validate_sightings(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Car sightings failing a required-value rule, one row per failure.
+
+    The failing rows are written whole, with their ``reasons``, to the
+    ``quarantine`` folder; ``valid_sightings`` gives the others.
+    """
+    path = quarantine or work_dir(spark, "quarantine")
+    failing = sightings(spark, data_dir, CARS).withColumn("reasons", Q.failed_rules()).where(F.size("reasons") > 0)
+    failing.write.parquet(path)
+    return spark.read.schema(failing.schema).parquet(path) \
+        .select("crawl_id", "id", "page", "position", F.explode("reasons").alias("reason"))
+
+
+def valid_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Car sightings that pass every required-value rule, unchanged."""
+    return sightings(spark, data_dir, CARS).where(F.size(Q.failed_rules()) == 0)
 
 
 def raw_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

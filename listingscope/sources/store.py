@@ -15,12 +15,14 @@ never change, so they are neither read nor rewritten.  The snapshot is every
 closed part of the generation plus the last open part.  A rebuild (a crawl
 older than one already applied) starts a new generation.  The commit file
 lists every applied crawl, so replaying a crawl is detected and skipped.
-One writer per store is assumed.
+Generations have unique names, so jobs that build one store at the same time
+write apart and the first to commit wins.  Later steps assume one writer.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+class NotPublished(RuntimeError):
+    """A file could not be moved into place, as when another job has published the same number."""
+
+
 class HadoopFiles:
     """Small-file operations through the cluster's Hadoop file system."""
 
@@ -42,6 +48,11 @@ class HadoopFiles:
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self._Path(path)))
 
+    def fingerprint(self, path: str) -> str:
+        """Full name, size and modification time of a file or folder."""
+        p = self.fs.makeQualified(self._Path(path))
+        return f"{p} {self.fs.getContentSummary(p).getLength()} {self.fs.getFileStatus(p).getModificationTime()}"
+
     def list_names(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -58,7 +69,7 @@ class HadoopFiles:
         finally:
             out.close()
         if not self.fs.rename(tmp, final):
-            raise RuntimeError(f"could not publish {path}")
+            raise NotPublished(f"could not publish {path}")
 
     def read_text(self, path: str) -> str:
         stream = self.fs.open(self._Path(path))
@@ -136,7 +147,7 @@ class SnapshotStore:
         return None if c is None else _ts_value(c["max_ts"])
 
     # -- writing -------------------------------------------------------------
-    def _write(self, gen: int, batch: int, rows: DataFrame, applied: list) -> dict:
+    def _write(self, gen: str, batch: int, rows: DataFrame, applied: list) -> dict:
         path = f"{self.root}/gen={gen}/batch={batch}"
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
         rows.select(*self.columns).withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
@@ -156,7 +167,7 @@ class SnapshotStore:
         history; a rebuild keeps the record of everything applied before.
         """
         prev = self.last_commit()
-        gen = 0 if prev is None else prev["gen"] + 1
+        gen = uuid.uuid4().hex
         batch = 0 if prev is None else prev["batch"] + 1
         done = {i: t for i, t in (self.applied() + list(applied))}
         return self._write(gen, batch, snapshot, sorted(done.items(), key=lambda x: (x[1], x[0])))

@@ -6,6 +6,8 @@ lazy DataFrames, so filters and column selections reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def manifests(spark: SparkSession, root: str, market: str | None = None) -> Data
     return m.dropDuplicates(["crawl_id"])
 
 
+def rows_of_crawls(log: DataFrame, crawl_ids: Iterable[int]) -> DataFrame:
+    """The rows of the given crawls.
+
+    The ids are literals, so the Parquet scan skips row groups outside their
+    range, and a log partitioned by crawl reads only their folders.
+    """
+    return log.where(F.col("crawl_id").isin(list(crawl_ids)))
+
+
 def latest_crawl_id(log: DataFrame) -> int | None:
     """The greatest crawl id of a log (one scalar reaches the driver)."""
     row = log.agg(F.max("crawl_id").alias("c")).first()

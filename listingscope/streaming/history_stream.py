@@ -14,51 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingscope.markets import CARS, MarketSpec
-from listingscope.operators import history as H
-from listingscope.plans.history import number_crawls, observations, snapshot_max_time
+from listingscope.plans.history import apply_finished
 from listingscope.session import work_dir
 from listingscope.sources.store import SnapshotStore
-from listingscope.sources.tables import sightings, stored_snapshot, table_path
+from listingscope.sources.tables import stored_snapshot, table_path
 from listingscope.streaming.common import manifest_stream, run_until_caught_up
 
 
 def history_batch_handler(spark: SparkSession, data_dir: str, market: MarketSpec, store: SnapshotStore):
     """The ``foreachBatch`` function applying a micro-batch of manifests."""
-    base = stored_snapshot(spark, data_dir, market)
-    base_max = snapshot_max_time(base)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if store.last_commit() is None:
-            store.publish_full(base, [])
         rows = (batch.where(F.col("market") == market.name).select("crawl_id", "crawl_ts")
                      .dropDuplicates(["crawl_id"]).collect())
-        done = dict(store.applied())
-        fresh = [(r["crawl_id"], r["crawl_ts"]) for r in rows
-                 if r["crawl_id"] not in done and (base_max is None or r["crawl_ts"] > base_max)]
-        if not fresh:
-            return
-        ids = [c for c, _ in fresh]
-        landed = {r["crawl_id"] for r in sightings(spark, data_dir, market).where(F.col("crawl_id").isin(ids))
-                  .select("crawl_id").distinct().collect()}
-        fresh = sorted([(c, t) for c, t in fresh if c in landed], key=lambda x: (x[1], x[0]))
-        if not fresh:
-            return
-        last_applied = max(done.values(), default=None)
-        late = last_applied is not None and fresh[0][1] < last_applied
-        if late:
-            crawls = sorted(list(done.items()) + fresh, key=lambda x: (x[1], x[0]))
-            start = base
-        else:
-            crawls = fresh
-            start = store.open_versions()
-        listed = spark.createDataFrame(crawls, "crawl_id bigint, crawl_ts timestamp_ntz")
-        numbered = number_crawls(listed)
-        obs = observations(spark, data_dir, market, numbered)
-        result = H.backfill(start, obs, numbered, market)
-        if late:
-            store.publish_full(result, fresh)
-        else:
-            store.publish_step(result, fresh)
+        apply_finished(spark, data_dir, market, store, [(r["crawl_id"], r["crawl_ts"]) for r in rows])
 
     return handle
 
@@ -77,6 +46,7 @@ def keep_history_current(spark: SparkSession, data_dir: str, market: MarketSpec
     return store.snapshot()
 
 
-def incremental_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Car history kept current from the manifest stream."""
-    return keep_history_current(spark, data_dir, CARS)
+def incremental_history_stream(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
+    """Car history kept current from the manifest stream; give ``store_root`` to resume an earlier run."""
+    return keep_history_current(spark, data_dir, CARS, store_root, checkpoint)
