@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from listingscope.llm import (decontaminate, exact_dedup, language_id, license_scan, main_text, masked_lm, mixing,
                               near_dedup, sharding, substring_dedup)
+from listingscope.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, band string, n string"
 ROLLS = random.Random(5)
@@ -161,6 +162,21 @@ def test_language_model_prefers_natural_order(spark):
     assert (empty["n_words"], empty["log_likelihood"], empty["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_language_model_tells_words_with_one_symbol_apart(spark):
+    """"common" fills the corpus; the other word shares its symbol but occurs once."""
+    symbol = lambda word: int(word_hashes([word.encode()])[0]) % masked_lm.SYMBOLS
+    rare = next(w for w in (f"junk{i}" for i in range(10**6)) if symbol(w) == symbol("common"))
+    rows = [*((i, "so common a word") for i in range(2000)), (5000, f"so {rare} a word"), (5001, "so common a word")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(masked_lm.score(docs, masked_lm.train_network(docs)))
+    assert found[5001]["log_likelihood"] > found[5000]["log_likelihood"] + 5
+
+
+def test_language_model_does_not_depend_on_the_file_layout(docs):
+    scores = [by_id(masked_lm.score(docs, masked_lm.train_network(docs.repartition(n), part_words=3000))) for n in (1, 6)]
+    assert all(r["log_likelihood"] == pytest.approx(scores[1][i]["log_likelihood"], rel=1e-4) for i, r in scores[0].items())
+
+
 def test_licences(spark):
     mit = f"Copyright me.\n\n{license_scan.SENTENCES['mit-grant']}:\n\n{license_scan.SENTENCES['mit-condition']}."
     rows = [(1, mit), (2, "Some text.\nLicensed under the Apache License, Version 2.0."), (3, None), (4, "I like the MIT license."),
