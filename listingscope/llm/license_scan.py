@@ -1,6 +1,7 @@
 """Recognise licences in documents by their sentences.
 
-Known licence sentences, normalised to lower-case words, carry identifiers.  The
+Known licence sentences, cut like the documents and normalised to lower-case words,
+carry identifiers.  The
 sentences of a document are looked up among them, and the identifiers found, in
 order, are matched against rules: a licence text is a sequence of sentences, a
 notice is a single one.  Only DataFrame functions are used.
@@ -8,12 +9,15 @@ notice is a single one.  Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingscope.llm.shared import ascii_lower, let, table, text_of
 
-#: Identifier and text of known sentences; case, punctuation and line breaks don't matter.
+#: Identifier and text of known sentences; case, punctuation and line breaks don't matter.  A text that
+#: documents are cut inside of gives several sentences, numbered from the second on.
 SENTENCES = {
     "mit-notice": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
@@ -25,9 +29,19 @@ SENTENCES = {
     "apache2-header": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache2-use": "you may not use this file except in compliance with the License",
     "apache2-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache2-obtain": "You may obtain a copy of the License at",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+    "gpl3-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "gpl2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "lgpl21-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-or-later": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "cc0-copy": "You should have received a copy of the CC0 Public Domain Dedication along with this software",
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
@@ -41,19 +55,36 @@ RULES = [
     ("MIT", ["mit-notice"]), ("MIT", ["mit-licensed"]), ("MIT", ["mit-title"]), ("MIT", ["mit-grant", "mit-condition"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache2-notice"]), ("Apache-2.0", ["apache2-header", "apache2-use", "apache2-copy"]),
+    ("Apache-2.0", ["apache2-header", "apache2-use", "apache2-obtain"]),
+    ("GPL-2.0", ["gpl2-or-later"]), ("GPL-2.0", ["gpl2-only"]), ("GPL-3.0", ["gpl3-or-later"]),
+    ("LGPL-2.1", ["lgpl21-or-later"]), ("LGPL-3.0", ["lgpl3-or-later"]), ("AGPL-3.0", ["agpl3-or-later"]),
+    ("MPL-2.0", ["mpl2-terms"]), ("CC0-1.0", ["cc0-dedication", "cc0-copy"]),
     ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0", ["gpl-free", "gpl-hope"]),
     ("CC-BY-4.0", ["cc-by-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]), ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("BSD-2-Clause", ["bsd-forms", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-forms", "bsd-source", "bsd-binary", "bsd-names"]),
 ]
-#: A sentence ends at . ! ? : or ; before white space, at a blank line, or after a whole line (both readings are looked up).
-SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n\s*\n"
+#: A sentence ends at . ! ? : or ; before white space, at a line without words (also inside comments), or after a whole line (both readings are looked up).
+SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n[\s#*/;%!<>-]*\n"
+#: Only sentences with one of these are looked up.
+TELLING = "licen|permi|redistribut|warranty|copyright|cc0"
 
 
 def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(ascii_lower(text), r"[^a-z0-9]+", " "))
 
 
+def _known_sentences() -> tuple[dict[str, str], list[tuple[str, str]]]:
+    """Identifiers by normalised sentence, and for each rule its licence and identifiers in order."""
+    known: dict[str, str] = {}
+    ids: dict[str, list[str]] = {}
+    for name, text in SENTENCES.items():
+        pieces = [p for p in re.split(SENTENCE_END, text) if re.search(TELLING, p.lower())]
+        words = [re.sub(r"[^a-z0-9]+", " ", p.lower()).strip() for p in pieces]
+        ids[name] = [known.setdefault(w, f"{name}-{i}" if i > 1 else name) for i, w in enumerate(words, 1)]
+    return known, [(licence, " ".join(i for name in names for i in ids[name])) for licence, names in RULES]
+
+
 def _parts(text: Column) -> Column:
     """Sentences with their place, then the lines that end none, so that a notice without a full stop is found too."""
     return let(F.split(text, SENTENCE_END), lambda parts: F.flatten(F.transform(parts, lambda part, i: F.transform(
@@ -68,16 +99,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id are reported with their sentences together.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(SENTENCES.items()), "known string, text string") \
-        .select("known", _normalised(F.col("text")).alias("words"))
+    sentences, sequences_of = _known_sentences()
+    known = spark.createDataFrame(list(sentences.items()), "words string, known string")
     found = docs.select("doc_id", F.inline(_parts(text_of()))) \
-        .where(F.lower("piece").rlike("licen|permi|redistribut|warranty|copyright")) \
+        .where(F.lower("piece").rlike(TELLING)) \
         .select("doc_id", "sentence", "line", _normalised(F.col("piece")).alias("words")) \
         .join(F.broadcast(known), "words")
     order = F.array_sort(F.collect_set(F.struct("sentence", "line", "known")))
-    sequences = found.groupBy("doc_id").agg(order["known"].alias("sentences"))
-    held = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {' '.join(ids)} ").alias("ids")) for name, ids in RULES))
+    sequences = found.groupBy("doc_id").agg(order.alias("found")).withColumn("sentences", F.col("found.known"))
+    # a sentence on a line of its own was looked up twice, but counts once
+    once = F.array_distinct(F.transform("found", lambda s: F.struct(s["sentence"], s["known"].alias("known"))))["known"]
+    held = F.concat(F.lit(" "), F.array_join(once, " "), F.lit(" "))
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {ids} ").alias("ids")) for name, ids in sequences_of))
     matched = F.filter(rules, lambda rule: F.contains(held, rule["ids"]))
     none = F.array().cast("array<string>")
     return docs.select("doc_id").join(

@@ -185,6 +185,47 @@ def test_licences(spark):
     assert {i: r["licenses"] for i, r in found.items()} == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.
+
+You should have received a copy of the CC0 Public Domain Dedication along
+with this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>."""}
+GNU = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2}General Public License as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {2}General Public License for more details."""
+NOTICES |= {name: GNU.format(*parts) for name, parts in {
+    "GPL-2.0": ("program", ";", "", ";", "2"), "GPL-3.0": ("program", ":", "", ",", "3"),
+    "LGPL-2.1": ("library", ";", "Lesser ", ";", "2.1"), "LGPL-3.0": ("library", ":", "Lesser ", ",", "3"),
+    "AGPL-3.0": ("program", ":", "Affero ", ",", "3")}.items()}
+
+
+def test_licence_notices_plain_and_in_comments(spark):
+    rows = [(f"{name}{mark}", "\n".join((mark + line).rstrip() for line in f"Copyright me\n\n{text}".split("\n")), name)
+            for name, text in NOTICES.items() for mark in ("", "# ", " * ", "// ")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, name string")
+    found = by_id(license_scan.scan_licenses(docs))
+    assert {i: found[i]["licenses"] for i, _, _ in rows} == {i: [name] for i, _, name in rows}
+
+
 def test_main_text():
     page = """<html><head><title>x</title><style>p{}</style></head><body><header>Site</header><nav><a>Menu</a></nav>
       <div class="cookie-notice">We use cookies</div><article><header><h1>A &amp;  title</h1></header><p>First <b>bold
