@@ -4,7 +4,9 @@ Documents with equal texts are linked.  Balanced label propagation: each
 group's documents start where a hash puts them, and in every round move to the
 open shard where most of their group already is, as far as that shard's quota
 allows.  A shard that had to turn documents away is closed, so what is left
-of a group larger than a shard gathers in the next one.  Unlinked documents
+of a group larger than a shard gathers in the next one, and of two equal parts
+the one in a closed shard moves to the other.  A group split over closed shards
+meets in an open one with room for all of it.  Unlinked documents
 then fill every shard up to its quota.
 
 Copies move in packets (a hash of doc_id within the group), counted before the
@@ -57,10 +59,16 @@ def propagate(packets: DataFrame, quota: list[int]) -> DataFrame:
             return packets
         here = packets.groupBy("digest", "shard").agg(F.sum("n").alias("here")) \
             .withColumn("pull", F.struct("here", F.xxhash64("digest", "shard").alias("tie"), "shard"))
-        strongest = here.where(F.col("shard").isin(open_)).groupBy("digest").agg(F.max("pull").alias("best"))
-        moves = settled(packets.join(here, ["digest", "shard"]).join(strongest, "digest", "left").select(
+        groups = here.groupBy("digest").agg(F.max(F.when(F.col("shard").isin(open_), F.col("pull"))).alias("best"),
+                                            F.sum("here").alias("total"), F.count(F.lit(1)).alias("places"))
+        # a group split over closed shards only meets in a new one, if it fits
+        roomy = [s for s in open_ if 2 * free[s] >= max(free[o] for o in open_)]
+        stranded = F.col("best").isNull() & (F.col("places") > 1) & (F.col("total") <= min(free[s] for s in roomy))
+        meeting = F.get(F.array(*map(F.lit, roomy)), F.pmod(F.xxhash64("digest"), F.lit(len(roomy))).cast("int"))
+        moves = settled(packets.join(here, ["digest", "shard"]).join(groups, "digest").select(
             "digest", "packet", "n", "shard",
-            F.when(F.col("best") > F.col("pull"), F.col("best.shard")).alias("target"),
+            F.when((F.col("best") > F.col("pull")) | (~F.col("shard").isin(open_) & (F.col("best.here") >= F.col("here"))),
+                   F.col("best.shard")).when(stranded, meeting).alias("target"),
             F.pmod(F.xxhash64("packet", "digest"), F.lit(SLICES)).cast("int").alias("slice")))
         wanted = moves.where("target is not null")
         if wanted.isEmpty():

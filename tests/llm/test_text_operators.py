@@ -135,6 +135,15 @@ def test_shards_are_even_and_keep_copies_together(docs, texts):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_pairs_stay_together_beside_a_frequent_text(spark):
+    """A third of all rows hold one text, a third are pairs."""
+    text = F.when(F.col("id") < 4000, "frequent").when(F.col("id") < 8000, F.concat(F.lit("pair "), F.floor(F.col("id") / 2))) \
+        .otherwise(F.concat(F.lit("single "), "id"))
+    rows = spark.range(12000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    homes = sharding.shard_documents(rows, keep=["text"]).where("text like 'pair%'").groupBy("text").agg(F.countDistinct("shard").alias("n"))
+    assert homes.where("n > 1").count() == 0
+
+
 def test_languages_of_unseen_documents(spark):
     """Two invented languages that differ in their syllables."""
     sounds = {"aa": ["kara", "toma", "lano"], "bb": ["üsch", "kreit", "ölung"]}
