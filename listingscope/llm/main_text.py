@@ -4,8 +4,8 @@ The standard library's parser streams tags and text; no document tree is built.
 Each block of text (paragraph, heading, list item, ...) is a line with a ratio
 of characters to tags.  The ratios are smoothed with a Gaussian, so that a short
 paragraph between long ones counts as content, and lines above a threshold form
-the content cluster.  The region that holds the cluster is the article, and all
-of its blocks are returned but those in menus, adverts, forms and the like.
+the content cluster.  The smallest region that holds the whole cluster, or all
+<article> elements, are the article, and all of its blocks are returned but those in menus, adverts, forms and the like.
 """
 
 from __future__ import annotations
@@ -117,18 +117,24 @@ def main_text(html: str | None) -> str:
     parser.close()
     if not parser.lines:
         return ""
-    content = _content_lines(parser.lines)
+    skipped = [skip for _, _, skip, _ in parser.lines]
     weight: Counter[int] = Counter()
-    for (text, _, skipped, regions), good in zip(parser.lines, content):
-        if good and not skipped:
+    for (text, _, _, regions), good, skip in zip(parser.lines, _content_lines(parser.lines), skipped):
+        if good and not skip:
             weight.update(dict.fromkeys((0, *regions), len(text)))
-    named = [r for r in weight if parser.kinds.get(r) in ("article", "main")]
-    if named:
-        region = max(named, key=lambda r: (weight[r], r))
-    else:  # the innermost region with nearly all of the cluster
-        region = max((r for r in weight if weight[r] >= 0.9 * weight[0]), default=0)
-    return "\n\n".join(text for text, _, skipped, regions in parser.lines
-                       if not skipped and (not region or region in regions))
+    lines = [(text, regions) for (text, _, _, regions), skip in zip(parser.lines, skipped) if not skip]
+    named = {r for r, kind in parser.kinds.items() if kind in ("article", "main")}
+    if any(weight[r] for r in named):  # every outermost article, or the one inside that holds all of its content
+        chosen = {}
+        for _, regions in lines:
+            nested = [r for r in regions if r in named]
+            for r in nested:
+                if r == nested[0] or weight[r] == weight[nested[0]] > 0:
+                    chosen[nested[0]] = max(r, chosen.get(nested[0], 0))
+        chosen = set(chosen.values())
+    else:  # the innermost region with the whole cluster
+        chosen = {max((r for r in weight if weight[r] == weight[0]), default=0)}
+    return "\n\n".join(text for text, regions in lines if chosen & {0, *regions})
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

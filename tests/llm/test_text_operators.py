@@ -242,3 +242,15 @@ def test_main_text():
       <section id="comments"><p>A reader's very long comment that goes on and on for many words</p></section><footer>end</footer></body>"""
     assert main_text.main_text(page) == "A & title\n\nFirst bold part.\n\nSecond."
     assert [main_text.main_text(h) for h in (None, "", "<p>", "plain  text")] == ["", "", "", "plain text"]
+
+
+LONG = "A sentence of the article that is long enough to count as its content, whatever stands around it."
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    parts = [f"{i} {LONG}" for i in range(12)]
+    body = "".join(f"<p>{p}</p>" for p in parts[:-1])
+    divs = f"<body><div class=page><div class=body>{body}</div><div class=end><p>{parts[-1]}</p></div></div></body>"
+    assert main_text.main_text(divs) == "\n\n".join(parts)
+    articles = "".join(f"<article><p>{p}</p></article>" for p in parts)
+    assert main_text.main_text(f"<body><div>{articles}</div></body>") == "\n\n".join(parts)
