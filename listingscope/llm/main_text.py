@@ -36,38 +36,64 @@ SKIPPED_NAMES = re.compile(
     r"comments?|respond|reply|replies|disqus|sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|pagination|"
     r"footer|contentinfo|masthead|share|sharing|social|related|recommended|newsletter|subscribe|search|login|signup)"
     r"(?=$|[\s_-])", re.IGNORECASE)
+#: Names that tell what an element goes with, not what it is: with-sidebar, has-comments.
+MODIFIERS = re.compile(r"(?:with|has|no|without)[_-]", re.IGNORECASE)
+HEAD_CONTENT = {"base", "link", "meta", "title", "script", "style", "noscript", "template"}
+#: Marks parts that are skipped whatever they hold.
+ALWAYS = 0
 SMOOTHING_LINES = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, skipped, regions around it) for each block."""
+    """Collects (text, tags, skipped parts around it, regions around it) for each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
-        self._open: list[tuple[str, bool, int]] = []  # tag, whether it starts a skipped part, region number
+        self.lines: list[tuple[str, int, frozenset[int], tuple[int, ...]]] = []
+        self._open: list[tuple[str, int | None, int]] = []  # tag, skipped part it starts (ALWAYS or number), region number
         self._text: list[str] = []
         self._tags, self._regions = 0, 0
         self.kinds: dict[int, str] = {}
+        self._names = 0  # parts skipped for their name so far, numbered from 1
+        self.whole_names: set[int] = set()
+        self.around_article: set[int] | None = None
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, any(skip for _, skip, _ in self._open),
+            self.lines.append((text, self._tags, frozenset(skip for _, skip, _ in self._open if skip is not None),
                                tuple(region for _, _, region in self._open if region)))
         self._text, self._tags = [], 0
 
-    def _skips(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _skips(self, tag: str, attrs: dict[str, str | None]) -> int | None:
         if tag in SKIPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return True
+            return ALWAYS
         if tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open):
-            return True
+            return ALWAYS
         if re.search(r"display\s*:\s*none", attrs.get("style") or "", re.IGNORECASE):
-            return True
-        return tag not in ("html", "body", "article", "main") and any(
-            SKIPPED_NAMES.search(attrs.get(name) or "") for name in ("class", "id", "role"))
+            return ALWAYS
+        names = [n for key in ("class", "id", "role") for n in (attrs.get(key) or "").split() if not MODIFIERS.match(n)]
+        found = [m for m in map(SKIPPED_NAMES.search, names) if m]
+        if tag in ("html", "body", "article", "main") or not found:
+            return None
+        self._names += 1
+        if any(m[0] == m.string for m in found):
+            self.whole_names.add(self._names)
+        return self._names
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown kind of section, which browsers read as a comment
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else i + 3
 
     def handle_starttag(self, tag, attrs):
+        if self._open and self._open[-1][0] == "head" and tag not in HEAD_CONTENT:  # </head> may be left out
+            self._end_line()
+            self._open.pop()
+        if tag in ("article", "main") and self.around_article is None:
+            self.around_article = {skip for _, skip, _ in self._open if skip}
         if tag in BLOCKS:
             self._end_line()
             if self._open and self._open[-1][0] == "p":
@@ -76,8 +102,8 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         self._tags += 1
         skips = self._skips(tag, dict(attrs))
-        if tag not in VOID and (tag in BLOCKS or skips):
-            if skips:
+        if tag not in VOID and (tag in BLOCKS or skips is not None):
+            if skips is not None:
                 self._end_line()
             region = 0
             if tag in REGIONS:
@@ -101,7 +127,23 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
-def _content_lines(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> np.ndarray:
+def _skipped_lines(parser: _Lines) -> list[bool]:
+    """Whether each line is in a skipped part.
+
+    A part named like a menu or sidebar is kept if it holds the page's first
+    article, or most of the text and the word is only a piece of its name.
+    """
+    held: Counter[int] = Counter()
+    total = 0
+    for text, _, skips, _ in parser.lines:
+        if ALWAYS not in skips:
+            total += len(text)
+            held.update(dict.fromkeys(skips, len(text)))
+    kept = (parser.around_article or set()) | {s for s in held if 2 * held[s] > total and s not in parser.whole_names}
+    return [bool(skips - kept) for _, _, skips, _ in parser.lines]
+
+
+def _content_lines(lines: list[tuple[str, int, frozenset[int], tuple[int, ...]]]) -> np.ndarray:
     """Lines whose smoothed text-to-tag ratio reaches the threshold."""
     ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines], dtype=float)
     reach = np.arange(-3, 4)
@@ -117,7 +159,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     if not parser.lines:
         return ""
-    skipped = [skip for _, _, skip, _ in parser.lines]
+    skipped = _skipped_lines(parser)
     weight: Counter[int] = Counter()
     for (text, _, _, regions), good, skip in zip(parser.lines, _content_lines(parser.lines), skipped):
         if good and not skip:

@@ -254,3 +254,13 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert main_text.main_text(divs) == "\n\n".join(parts)
     articles = "".join(f"<article><p>{p}</p></article>" for p in parts)
     assert main_text.main_text(f"<body><div>{articles}</div></body>") == "\n\n".join(parts)
+
+
+def test_main_text_on_common_markup():
+    """The unknown section is deliberately broken markup made up for this test."""
+    for page in (f"<html><head><title>x</title><body><p>{LONG}</p></body>", f"<head><meta charset=utf-8><p>{LONG}</p>",
+                 f"<body><div class='content with-sidebar'><article><p>{LONG}</p></article></div></body>",
+                 f"<body><div class='has-comments'><p>{LONG}</p></div><div class=comments><p>{LONG} {LONG}</p></div></body>",
+                 f"<body><div class='sidebar-wrap'><p>{LONG}</p></div></body>", f"<body><![foo[ x ]]><p>{LONG}</p></body>"):
+        assert main_text.main_text(page) == LONG, page
+    assert main_text.main_text(f"<p>{LONG}</p><![foo[").startswith(LONG)
