@@ -30,7 +30,7 @@ from listingscope.llm.words import mixed, run_hashes, word_hashes
 
 SHARDS, BITMAP_BITS = 4, 26
 #: Texts are cut into parts of about this many bytes.  A task sums up its phrases when it holds this many.
-PART_BYTES, BUFFERED, COUNTED = 1 << 22, 1 << 22, 1 << 19
+PART_BYTES, BUFFERED, COUNTED = 1 << 20, 1 << 20, 1 << 17
 BREAK = b"\xff"  # no byte of UTF-8 text
 _TABLE = bytearray(range(256))
 for _mark in b".,;:!?\n\x0b\x0c\r":
