@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql.window import Window
 from listingscope.llm.shared import settled, table
 from listingscope.llm.words import mixed, run_hashes, word_hashes
 
-SHARDS, BITMAP_BITS = 4, 26
+SHARDS, BITMAP_BITS = 2, 26
 #: Texts are cut into parts of about this many bytes.  A task sums up its phrases when it holds this many.
 PART_BYTES, BUFFERED, COUNTED = 1 << 20, 1 << 20, 1 << 17
 BREAK = b"\xff"  # no byte of UTF-8 text
@@ -37,6 +38,7 @@ for _mark in b".,;:!?\n\x0b\x0c\r":
     _TABLE[_mark] = BREAK[0]
 _BREAK_HASH = word_hashes([BREAK])[0]
 _PIECE = 32768  # bits in one row of Spark's bitmap functions
+RANKED_PARTS = 16
 
 
 def word_parts(text: str | None) -> Iterator[tuple[list[bytes], int]]:
@@ -52,12 +54,12 @@ def word_parts(text: str | None) -> Iterator[tuple[list[bytes], int]]:
 
 
 def phrase_hashes(hashes: np.ndarray, length: int, seen: int, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every phrase inside a piece that does not lie in the first ``seen`` words."""
+    """The hash of every run of words, and which runs are phrases: inside a piece and not all in the first ``seen`` words."""
     runs = run_hashes(hashes, length)
     breaks = np.concatenate([[0], np.cumsum(hashes == _BREAK_HASH)])
-    starts = np.flatnonzero(breaks[length:] == breaks[:-length]) if len(runs) else np.zeros(0, dtype=np.int64)
-    starts = starts[starts >= seen - length + 1]
-    return starts, mixed(runs[starts] ^ salt)
+    phrase = breaks[length:] == breaks[:-length] if len(runs) else np.zeros(0, dtype=bool)
+    phrase[:max(0, seen - length + 1)] = False
+    return mixed(runs ^ salt), phrase
 
 
 def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -77,12 +79,12 @@ def _miner(length: int, pairs: Broadcast | None) -> Callable:
                 salt = _salt(lang)
                 for words, seen in word_parts(text):
                     hashes = word_hashes(words)
-                    starts, phrases = phrase_hashes(hashes, length, seen, salt)
-                    if pairs is not None and len(starts):
-                        good = _in_bitmap(pairs.value, mixed(run_hashes(hashes, 2) ^ salt))
-                        phrases = phrases[good[starts] & good[starts + 1]]
-                    held.append(phrases)
-                    size += len(phrases)
+                    phrases, good = phrase_hashes(hashes, length, seen, salt)
+                    if pairs is not None and len(phrases):
+                        pair = _in_bitmap(pairs.value, phrase_hashes(hashes, 2, 0, salt)[0])
+                        good &= pair[:-1] & pair[1:]
+                    held.append(phrases[good])
+                    size += len(held[-1])
                     if size > BUFFERED:
                         yield _summed(shard, held)
                         held, size = [], 0
@@ -117,11 +119,12 @@ def _counter(pairs: Broadcast, triples: Broadcast) -> Callable:
                 salt, found = _salt(lang), Counter()
                 for text in texts:
                     for words, seen in word_parts(text):
-                        found.update(w for w in words[seen:] if w != BREAK)
                         hashes = word_hashes(words)
-                        for length, bitmap in ((2, pairs), (3, triples)):
-                            starts, phrases = phrase_hashes(hashes, length, seen, salt)
-                            found.update(b" ".join(words[s:s + length]) for s in starts[_in_bitmap(bitmap.value, phrases)])
+                        for length, bitmap in ((1, None), (2, pairs), (3, triples)):
+                            phrases, good = phrase_hashes(hashes, length, seen, salt)
+                            if bitmap:
+                                good &= _in_bitmap(bitmap.value, phrases)
+                            found.update(compress(zip(*(words[i:] for i in range(length))), good.tolist()))
                         if len(found) > COUNTED:
                             yield _tally(lang, found)
                             found = Counter()
@@ -131,8 +134,8 @@ def _counter(pairs: Broadcast, triples: Broadcast) -> Callable:
     return count
 
 
-def _tally(lang: str, found: Counter[bytes]) -> pd.DataFrame:
-    return pd.DataFrame({"lang": [lang] * len(found), "phrase": [p.decode() for p in found], "n": list(found.values())})
+def _tally(lang: str, found: Counter[tuple[bytes, ...]]) -> pd.DataFrame:
+    return pd.DataFrame({"lang": [lang] * len(found), "phrase": [b" ".join(p).decode() for p in found], "n": list(found.values())})
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 10, shards: int = SHARDS) -> DataFrame:
@@ -185,9 +188,11 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, absorbed
         .groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
     free = weakest.join(inside, ["lang", "phrase"], "left") \
         .where(F.coalesce(100 * F.col("longer") < absorbed_percent * F.col("a"), F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang") \
+    # first within parts of a language, so that the last step reads no more than RANKED_PARTS * top rows
+    for group in (["lang", F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS))], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        free = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return free.join(totals, "lang") \
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -71,9 +71,9 @@ def test_parts_of_a_long_text_lose_no_phrase(monkeypatch):
         found = Counter()
         for words, seen in C.word_parts(text):
             hashes = C.word_hashes(words)
-            found.update(w for w in words[seen:] if w != C.BREAK)
-            for size in (2, 3):
-                found.update(b" ".join(words[s:s + size]) for s in C.phrase_hashes(hashes, size, seen, C._salt("en"))[0])
+            for size in (1, 2, 3):
+                good = C.phrase_hashes(hashes, size, seen, C._salt("en"))[1]
+                found.update(b" ".join(words[s:s + size]) for s in range(len(good)) if good[s])
         return found
     whole = counted()
     for size in (1, 7, 40):
