@@ -32,7 +32,10 @@ from listingscope.llm.words import mixed, run_hashes, word_hashes
 SHARDS, BITMAP_BITS = 2, 26
 #: Texts are cut into parts of about this many bytes.  A task sums up its phrases when it holds this many.
 PART_BYTES, BUFFERED, COUNTED = 1 << 20, 1 << 20, 1 << 17
+#: Mining needs no more of a phrase's hash; phrases that look alike only add candidates.
+MINED_BITS = 40
 BREAK = b"\xff"  # no byte of UTF-8 text
+ALL_WORDS = (b"",)  # stands for any word
 _TABLE = bytearray(range(256))
 for _mark in b".,;:!?\n\x0b\x0c\r":
     _TABLE[_mark] = BREAK[0]
@@ -95,15 +98,21 @@ def _miner(length: int, pairs: Broadcast | None) -> Callable:
 
 
 def _summed(shard: int, phrases: list[np.ndarray]) -> pd.DataFrame:
-    found, n = np.unique(np.concatenate(phrases), return_counts=True)
+    found, n = np.unique(np.concatenate(phrases) >> np.uint64(64 - MINED_BITS), return_counts=True)
     return pd.DataFrame({"shard": np.int32(shard), "phrase": found.view(np.int64), "n": n})
 
 
-def _mined(docs: DataFrame, length: int, support: int, pairs: Broadcast | None = None) -> np.ndarray:
-    """A bitmap of the phrases that reach the support in some shard."""
+def _mined(docs: DataFrame, length: int, min_count: int, shards: int, pairs: Broadcast | None = None) -> np.ndarray:
+    """A bitmap of the phrases that are frequent in some shard and may be so in all.
+
+    Where a phrase is not frequent, it occurs ``support - 1`` times at most.
+    """
+    support = math.ceil(min_count / shards)
     counts = docs.mapInPandas(_miner(length, pairs), "shard int, phrase long, n long")
-    frequent = counts.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
-    bit = F.shiftrightunsigned("phrase", 64 - BITMAP_BITS)
+    local = counts.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+    frequent = local.groupBy("phrase").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("found_in")) \
+        .where(F.col("n") + (shards - F.col("found_in")) * (support - 1) >= min_count)
+    bit = F.shiftrightunsigned("phrase", MINED_BITS - BITMAP_BITS)
     rows = frequent.groupBy(F.floor(bit / _PIECE).alias("piece")) \
         .agg(F.bitmap_construct_agg(bit % _PIECE).alias("bits")).collect()
     bitmap = np.zeros((1 << BITMAP_BITS) // 8, dtype=np.uint8)
@@ -124,6 +133,8 @@ def _counter(pairs: Broadcast, triples: Broadcast) -> Callable:
                             phrases, good = phrase_hashes(hashes, length, seen, salt)
                             if bitmap:
                                 good &= _in_bitmap(bitmap.value, phrases)
+                            else:
+                                found[ALL_WORDS] += int(good.sum())
                             found.update(compress(zip(*(words[i:] for i in range(length))), good.tolist()))
                         if len(found) > COUNTED:
                             yield _tally(lang, found)
@@ -139,17 +150,16 @@ def _tally(lang: str, found: Counter[tuple[bytes, ...]]) -> pd.DataFrame:
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 10, shards: int = SHARDS) -> DataFrame:
-    """lang, phrase, words (1 to 3) and f: every word, and every phrase that occurs ``min_count`` times or more."""
+    """lang, phrase, words (1 to 3) and f: all that occur ``min_count`` times or more; the empty phrase counts all words."""
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text",
                        (F.spark_partition_id() % shards).alias("shard")).where(F.col("text").isNotNull())
-    support = math.ceil(min_count / shards)
-    pairs = context.broadcast(_mined(docs, 2, support))
-    triples = context.broadcast(_mined(docs, 3, support, pairs))
+    pairs = context.broadcast(_mined(docs, 2, min_count, shards))
+    triples = context.broadcast(_mined(docs, 3, min_count, shards, pairs))
     counts = docs.select("lang", "text").mapInPandas(_counter(pairs, triples), "lang string, phrase string, n long") \
         .groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-    words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
-    return counts.withColumn("words", words).where((F.col("words") == 1) | (F.col("f") >= min_count))
+    return counts.where((F.col("f") >= min_count) | (F.col("phrase") == "")) \
+        .withColumn("words", F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -169,8 +179,8 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, absorbed
     often as they occur; other columns are ignored; an empty table gives no rows.
     """
     counts = settled(phrase_counts(docs, min_count))
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = counts.where(F.col("f") >= min_count)
+    totals = counts.where("words = 0").select("lang", F.col("f").alias("n"))
+    frequent = counts.where("words > 0")
     phrases = frequent.where("words > 1")
 
     word = F.split("phrase", " ")
