@@ -22,7 +22,7 @@ from listingscope.llm.shared import table, text_of
 
 BUCKETS, DIMENSIONS = 1 << 14, 16
 EPOCHS, RATE = 5, 2.0
-#: At most about this many labelled documents are used to learn; each is reduced to its n-gram counts.
+#: At most about this many labelled documents are used to learn, shared out evenly among the languages.
 SAMPLE_DOCUMENTS = 3000
 #: Share of right predictions on the calibration part that the rejection score may turn away.
 REJECTED_SHARE = 0.001
@@ -105,31 +105,40 @@ def train(counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed:
     return model
 
 
-def learn_from(labelled: DataFrame) -> LanguageModel:
-    """Train on documents (doc_id, text, lang): all of them, or a sample chosen by a hash of doc_id."""
-    total = labelled.count()
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, total))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+def _sampled(labelled: DataFrame) -> DataFrame:
+    """At most about SAMPLE_DOCUMENTS rows, chosen by a hash of doc_id, rare languages in full before common ones."""
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    left, limits = float(SAMPLE_DOCUMENTS), []
+    for done, (lang, size) in enumerate(sorted(sizes.items(), key=lambda item: (item[1], item[0]))):
+        taken = min(size, left / (len(sizes) - done))
+        left -= taken
+        limits.append((lang, min(2 ** 63 - 1, int(taken / size * 2 ** 64) - 2 ** 63)))
+    chosen = labelled.sparkSession.createDataFrame(limits, "_lang string, _limit long")
+    return labelled.join(chosen, (F.col("lang") == F.col("_lang")) & (F.xxhash64("doc_id") <= F.col("_limit")), "left_semi")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [counted(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "at": [np.flatnonzero(n) for n in found],
-                                "n": [n[n > 0] for n in found]})
 
-    rows = chosen.select("doc_id", "text", "lang") \
-        .mapInPandas(count, "doc_id long, lang string, at array<int>, n array<int>").toPandas().sort_values("doc_id", kind="stable")
-    counts = [(np.asarray(a, dtype=np.int64), np.asarray(n, dtype=np.int64)) for a, n in zip(rows["at"], rows["n"])]
-    return train(counts, list(rows["lang"]))
+def _packed_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [counted(t) for t in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"],
+                            "at": [np.flatnonzero(n).astype(np.uint16).tobytes() for n in found],
+                            "n": [n[n > 0].astype(np.uint32).tobytes() for n in found]})
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of ``docs`` plus lang_pred, score and accepted.
+def learn_from(labelled: DataFrame) -> LanguageModel:
+    """Train on a bounded sample of documents (doc_id, text, lang), reduced to n-gram counts before they reach the driver."""
+    rows = _sampled(labelled.select("doc_id", "text", "lang")) \
+        .mapInPandas(_packed_counts, "doc_id long, lang string, at binary, n binary").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["at"], r["n"]))
+    return train([(np.frombuffer(r["at"], np.uint16), np.frombuffer(r["n"], np.uint32)) for r in rows], [r["lang"] for r in rows])
 
-    A text that is NULL or has no letter is ``und`` with score 0 and not
-    accepted, and so is every text if nothing was learned.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+def _guess(model: LanguageModel, spark: SparkSession) -> Column:
+    """lang_pred, score and accepted of the column ``text``."""
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def classify(texts: pd.Series) -> pd.DataFrame:
@@ -139,16 +148,26 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out.append((m.languages[int(p.argmax())], float(p.max())))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    letters: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if not model.languages:
-        letters = F.lit(False)
-        guess = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    else:
-        guess = classify(text_of())
-    return docs.withColumn("_guess", guess).select(
-        *docs.columns, F.when(letters, F.col("_guess.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(letters, F.col("_guess.score")).otherwise(0.0).alias("score"),
-        (letters & (F.col("_guess.score") >= model.reject_below)).alias("accepted"))
+    found = classify(text_of())
+    return F.struct(F.when(letters, found["lang_pred"]).otherwise(UNKNOWN).alias("lang_pred"),
+                    F.when(letters, found["score"]).otherwise(0.0).alias("score"),
+                    (letters & (found["score"] >= model.reject_below)).alias("accepted"))
+
+
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """All columns of ``docs`` plus lang_pred, score and accepted, which replace columns of these names.
+
+    A text that is NULL or has no letter is ``und`` with score 0 and not
+    accepted, and so is every text if nothing was learned.  Very long texts are
+    read in parts.
+    """
+    rest = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
+    return docs.select(*rest, _guess(model, docs.sparkSession).alias("_guess")).select(*rest, "_guess.*")
+
+
+def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language is recognised, all columns unchanged."""
+    return docs.where(_guess(model, docs.sparkSession)["accepted"])
 
 
 def held_out() -> Column:

@@ -11,7 +11,7 @@ keeps all that a smaller one took.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -67,6 +67,32 @@ def _cut_hashes(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return done
 
 
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BITS * LEVELS)
+
+
+def _plan(rows: DataFrame, weights: list[float], max_epochs: int) -> DataFrame:
+    """For each source (``_source``) how often all its documents are taken, and below which hash once more."""
+    sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    targets = []
+    for source, target in share_out(sizes, list(weights), max_epochs).items():
+        epochs = min(max_epochs, int(target // sizes[source])) if sizes[source] else 0
+        targets.append((source, sizes[source], target, epochs, target - epochs * sizes[source]))
+    plan = rows.sparkSession.createDataFrame(targets, TARGET_SCHEMA)
+    cuts = _cut_hashes(rows, plan).withColumnRenamed("source", "_source")
+    return plan.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source") \
+        .select(F.col("source").alias("_source"), F.struct(
+            "source_size", "target", "epochs", F.coalesce("cut", F.lit(0)).alias("cut")).alias("_plan"))
+
+
+def _copies() -> Column:
+    return (F.col("_plan.epochs") + F.when(_hash() < F.col("_plan.cut"), 1).otherwise(0)).cast("int")
+
+
+def _measured(docs: DataFrame, *keep: str) -> DataFrame:
+    return settled(docs.select("doc_id", "source", word_count().alias("size"), _hash().alias("hash"), *keep))
+
+
 def mix(docs: DataFrame, weights: list[float] = (1, 2, 3), max_epochs: int = 3, keep: list[str] = ()) -> DataFrame:
     """How often the mix takes each document, in whole documents.
 
@@ -76,30 +102,17 @@ def mix(docs: DataFrame, weights: list[float] = (1, 2, 3), max_epochs: int = 3,
     with the same doc_id are taken or left together.  The per-source table is
     kept in memory: one small row for each source.
     """
-    spark = docs.sparkSession
-    bits = 64 - BITS * LEVELS
-    rows = settled(docs.select("doc_id", "source", word_count().alias("size"),
-                               F.shiftrightunsigned(F.xxhash64("doc_id"), bits).alias("hash"), *keep))
-    sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
-    targets = []
-    for source, target in share_out(sizes, list(weights), max_epochs).items():
-        epochs = min(max_epochs, int(target // sizes[source])) if sizes[source] else 0
-        targets.append((source, sizes[source], target, epochs, target - epochs * sizes[source]))
-    plan = spark.createDataFrame(targets, TARGET_SCHEMA)
-    cuts = _cut_hashes(rows, plan)
-    plan = plan.join(cuts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left") \
-        .drop("_source").withColumnRenamed("source", "_source")
-    copies = F.col("epochs") + F.when(F.col("hash") < F.coalesce("cut", F.lit(0)), 1).otherwise(0)
-    return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))) \
-        .select("doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"),
-                (F.col("size") * copies).cast("long").alias("taken"), *keep)
-
-
-def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, all columns unchanged."""
-    taken = mix(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .select(docs.columns)
+    rows = _measured(docs, *keep)
+    return rows.join(F.broadcast(_plan(rows, weights, max_epochs)), F.col("source").eqNullSafe(F.col("_source"))) \
+        .select("doc_id", "size", "_plan.source_size", "_plan.target", _copies().alias("copies"),
+                (F.col("size") * _copies()).cast("long").alias("taken"), *keep)
+
+
+def repeat_documents(docs: DataFrame, weights: list[float] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
+    """The mix itself: every document as often as it is taken, all columns unchanged and no text moved."""
+    plan = _plan(_measured(docs), weights, max_epochs)
+    return docs.join(F.broadcast(plan), docs["source"].eqNullSafe(plan["_source"])) \
+        .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), _copies())).alias("_copy")).drop("_copy")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,19 @@ def shard_documents(docs: DataFrame, shards: int = 24, keep: list[str] = ()) ->
         .select("doc_id", "size", "text_crc32", "shard", "slot", *keep)
 
 
+def deal_rows(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """Every row with all its columns and its size, text_crc32, shard and slot; columns that had these names are replaced.
+
+    Only hashes of the rows go through the rounds; the texts are moved once, at
+    the end, and equal rows only once for all of them.
+    """
+    row = ["_row_a", "_row_b"]
+    keyed = docs.withColumn(row[0], F.xxhash64(*docs.columns)).withColumn(row[1], F.xxhash64(F.lit("row"), *docs.columns))
+    places = shard_documents(keyed, shards, keep=row).drop("doc_id")
+    rest = [c for c in docs.columns if c not in places.columns]
+    return keyed.select(*rest, *row).dropDuplicates(row).join(places, row).drop(*row)
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards with equal row counts; copies of a text share a shard."""
     return shard_documents(table(spark, data_dir, "documents")).select(

@@ -87,10 +87,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     read = settled(texts.mapInPandas(_anchors, "doc_id long, n_words long, words_sha256 string, anchors array<long>"))
     copies = read.where(F.col("n_words") >= WINDOW_WORDS).groupBy("words_sha256") \
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    marked = settled(read.join(copies, "words_sha256", "left")
+    marked = settled(read.drop("anchors").join(copies, "words_sha256", "left")
                      .withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))).drop("first"))
 
-    anchors = marked.where("not copy").select("doc_id", F.explode("anchors").alias("anchor"))
+    anchors = read.join(marked.where("copy").select("doc_id"), "doc_id", "left_anti") \
+        .select("doc_id", F.explode("anchors").alias("anchor"))
     common = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("anchor")
     shared = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     suspects = settled(texts.join(shared, "doc_id"))
@@ -105,7 +106,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     cut = suspects.select("doc_id", "text").join(repeats, "doc_id") \
         .mapInPandas(_without, "doc_id long, n_removed long, kept_text string, kept_sha256 string")
 
-    return marked.drop("anchors").join(cut, "doc_id", "left").select(
+    return marked.join(cut, "doc_id", "left").select(
         "doc_id", "n_words",
         F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(F.col("copy"), "").otherwise(F.col("kept_text")).alias("kept_text"),
