@@ -17,8 +17,7 @@ from listingscope.session import work_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language is not recognised."""
-    found = language_id.predict(docs, language_id.learned(docs))
-    return found.where("accepted").select(docs.columns)
+    return language_id.keep_known(docs, language_id.learned(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put every row into one of 24 shards of equal row counts, each numbered without gaps."""
-    return sharding.shard_documents(docs)
+    """Put every row, text and all, into one of 24 shards of equal row counts, each numbered without gaps."""
+    return sharding.deal_rows(docs)
 
 
 STAGES = [
