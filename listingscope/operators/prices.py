@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingscope.operators.joins import left_join_split
+
 
 def last_version_of_day(history: DataFrame) -> DataFrame:
     """Per id and start date, keep only the version opened last that day."""
@@ -89,3 +91,50 @@ def daily_summary(daily: DataFrame) -> DataFrame:
         F.avg("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"))
+
+
+def price_index(daily: DataFrame) -> DataFrame:
+    """Chained price index per market: daily changes of the listings priced on both days.
+
+    ``daily`` has market, date_key, id and price.  A listing counts on a date if it
+    has one row there, with a price above 0.  Every date between a market's
+    first and last has a row; a date without matched listings changes nothing.
+    """
+    one = daily.groupBy("market", "date_key", "id").agg(F.count(F.lit(1)).alias("n"), F.max("price").alias("price"))
+    priced = one.where((F.col("n") == 1) & (F.col("price") > 0) & ~F.isnan("price"))
+    days = Window.partitionBy("market", "id").orderBy("date_key")
+    step = F.when(F.lag("date_key").over(days) == F.date_sub("date_key", 1), F.log("price") - F.log(F.lag("price").over(days)))
+    changes = priced.withColumn("step", step).groupBy("market", "date_key").agg(
+        F.count("step").alias("matched"), F.avg("step").alias("step"))
+    dates = daily.groupBy("market").agg(F.min("date_key").alias("low"), F.max("date_key").alias("high")) \
+        .select("market", F.explode(F.sequence("low", "high")).alias("date_key"))
+    upto = Window.partitionBy("market").orderBy("date_key")  # a year of days at most
+    return dates.join(changes, ["market", "date_key"], "left").select(
+        "market", "date_key", F.coalesce("matched", F.lit(0)).alias("matched"),
+        F.exp(F.coalesce("step", F.lit(0.0))).alias("change"),
+        (100 * F.exp(F.sum(F.coalesce("step", F.lit(0.0))).over(upto))).alias("price_index"))
+
+
+def prices_when_viewed(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """The price of a listing when it was opened for details, and its price now.
+
+    ``requests`` has request_id, market, listing_id and requested_at;
+    ``versions`` the versions of both markets with their ``market``.  The
+    versions of a listing meet its requests as one array, so there is no range
+    join; a listing that is opened very often is not sent to one task.
+    """
+    # a request without a listing gets a key of its own instead of meeting all others
+    key = F.coalesce(F.concat(F.lit("="), "listing_id"), F.concat(F.lit("-"), F.col("request_id").cast("string")))
+    asked = requests.select("request_id", "listing_id", "requested_at", "market", key.alias("_key"))
+    keyed = versions.select("market", F.concat(F.lit("="), "id").alias("_key"),
+                            F.struct("valid_from", "scd_id", "valid_to", "price_amount").alias("_version"))
+    wanted = keyed.join(asked.select("market", "_key").distinct(), ["market", "_key"], "left_semi")
+    histories = wanted.groupBy("market", "_key").agg(F.collect_list("_version").alias("_versions"))
+    found = left_join_split(asked, histories, ["market", "_key"])
+    latest = lambda keep: F.array_max(F.filter("_versions", keep))
+    then = latest(lambda v: (v["valid_from"] <= F.col("requested_at"))
+                  & (v["valid_to"].isNull() | (v["valid_to"] > F.col("requested_at"))))
+    return found.withColumn("_then", then).withColumn("_now", latest(lambda v: v["valid_to"].isNull())).select(
+        "request_id", "listing_id", F.col("_then.scd_id").alias("scd_id"), F.col("_then.price_amount").alias("price_then"),
+        F.col("_now").isNotNull().alias("is_live"), F.col("_now.price_amount").alias("price_now"),
+        (F.col("_now.price_amount") - F.col("_then.price_amount")).alias("price_change"))

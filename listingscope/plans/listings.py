@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from listingscope.functions.cleaning import iso_instant
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import search as S
+from listingscope.operators import comparables
 from listingscope.operators.listings import current_listings, latest_per_listing, tracked_values
 from listingscope.session import checkpoint_root
 from listingscope.sources.tables import crawl_rows, read_table, sightings
@@ -119,3 +120,11 @@ def newest_listings(spark: SparkSession, data_dir: str, k: int = 100, crawl_id:
     ranked = latest.select("id", iso_instant("publishedDate").alias("published_at"), "title", "price_amount")
     top = S.page_results(ranked, sort="published_at", direction="desc", page=0, size=k)
     return top.select("rank", "id", "published_at", "title", "price_amount")
+
+
+def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of every current listing against the median price of similar ones, to find good offers."""
+    checkpoint_root(spark)
+    parts = [df.select(F.lit(market).alias("market"), "id", "title", "year", F.col("price").cast("double").alias("price"))
+             for market, df in current_by_market(spark, data_dir).items()]
+    return comparables.comparable_prices(parts[0].unionByName(parts[1]).checkpoint())

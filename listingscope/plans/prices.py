@@ -139,3 +139,17 @@ def approx_listings_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.0
     """Approximate distinct live car listings per day (HyperLogLog++, mergeable partials)."""
     return daily_car_prices(spark, data_dir).groupBy("date_key").agg(
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_listings"))
+
+
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price index of each market that a changing mix of listings does not move."""
+    cars, motorcycles = (daily_prices_for(spark, data_dir, m).withColumn("market", F.lit(m.name)) for m in (CARS, MOTORCYCLES))
+    return PR.price_index(cars.unionByName(motorcycles))
+
+
+def viewed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listing opened for details, the price it had at that moment and its price now."""
+    columns = ["id", "scd_id", "valid_from", "valid_to", "price_amount"]
+    cars, motorcycles = (shared_history(spark, data_dir, m).select(F.lit(m.name).alias("market"), *columns)
+                         for m in (CARS, MOTORCYCLES))
+    return PR.prices_when_viewed(read_table(spark, data_dir, "detail_requests"), cars.unionByName(motorcycles))
