@@ -121,6 +121,15 @@ def apply_finished(spark: SparkSession, data_dir: str, market: MarketSpec, store
     (store.publish_full if rebuild else store.publish_step)(history, todo)
 
 
+def lasting_store(spark: SparkSession, data_dir: str, market: MarketSpec, purpose: str,
+                  root: str | None = None) -> SnapshotStore:
+    """The store of a market's history for one purpose, found again by the stored snapshot it starts from."""
+    table = table_path(data_dir, market.snapshot_table)
+    origin = hashlib.sha256(HadoopFiles(spark, table).fingerprint(table).encode()).hexdigest()[:16]
+    root = root or f"{checkpoint_root(spark)}/listingscope/{purpose}"
+    return SnapshotStore(spark, f"{root}/{market.name}-{origin}", market.snapshot_schema())
+
+
 def shared_history(spark: SparkSession, data_dir: str, market: MarketSpec) -> DataFrame:
     """The market's history with every finished crawl, kept in one store for all jobs.
 
@@ -129,10 +138,7 @@ def shared_history(spark: SparkSession, data_dir: str, market: MarketSpec) -> Da
     crawl once applied is final, so a log whose old crawls were edited needs a
     new checkpoint folder.
     """
-    table = table_path(data_dir, market.snapshot_table)
-    origin = hashlib.sha256(HadoopFiles(spark, table).fingerprint(table).encode()).hexdigest()[:16]
-    root = f"{checkpoint_root(spark)}/listingscope/history/{market.name}-{origin}"
-    store = SnapshotStore(spark, root, market.snapshot_schema())
+    store = lasting_store(spark, data_dir, market, "history")
     finished = manifests(spark, data_dir, market.name).select("crawl_id", "crawl_ts").collect()
     try:
         apply_finished(spark, data_dir, market, store, [(r["crawl_id"], r["crawl_ts"]) for r in finished])
@@ -290,18 +296,19 @@ def stepwise_history_replay(spark: SparkSession, data_dir: str, store_root: str
     if store.last_commit() is None:
         store.publish_full(stored_snapshot(spark, data_dir, m), [])
     done = {i for i, _ in store.applied()}
-    todo = [r for r in number_crawls(finished_crawls(spark, data_dir, m), store.max_time()).orderBy("k").collect()
-            if r["crawl_id"] not in done]
-    log = sightings(spark, data_dir, m)
+    numbered = number_crawls(finished_crawls(spark, data_dir, m), store.max_time())
+    todo = [r for r in numbered.orderBy("k").collect() if r["crawl_id"] not in done]
+    # the log is read once; each step then opens the folder of its crawl
+    landed = work_dir(spark, "car-replay-crawls")
+    observations(spark, data_dir, m, numbered).repartition("crawl_id").write.partitionBy("crawl_id").parquet(landed)
     steps = []
     for row in todo:
-        tracked = tracked_values(log.where(F.col("crawl_id") == row["crawl_id"]), m)
+        tracked = spark.read.schema(m.tracked_schema()).parquet(f"{landed}/crawl_id={row['crawl_id']}")
         new = H.apply_crawl(store.open_versions(), tracked, row["crawl_ts"], m)
         commit = store.publish_step(new, [(row["crawl_id"], row["crawl_ts"])])
         steps.append((commit["batch"], row["crawl_id"], row["crawl_ts"]))
     final = store.snapshot()
-    one_pass = backfilled(spark, data_dir, m)
-    agree = same_versions(final, one_pass, m)
+    agree = same_versions(final, backfilled(spark, data_dir, m).checkpoint(), m)
     sizes = final.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("valid_to").isNull()).alias("o")).first()
     schema = "step int, crawl_id bigint, crawl_ts timestamp_ntz"
     out = spark.createDataFrame(steps, schema) if steps else spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ Layout under the store root::
 
     gen=<G>/batch=<N>/state=closed/   versions closed by batch N (append-only)
     gen=<G>/batch=<N>/state=open/     every open version after batch N
-    _commits/<N>.json                 {"gen", "batch", "max_ts", "applied"}
+    _commits/<N>.json                 {"gen", "batch", "max_ts", "applied", "notes"}
 
 An update only reads the open versions of the last batch: closed versions
 never change, so they are neither read nor rewritten.  The snapshot is every
@@ -25,7 +25,7 @@ import json
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +62,7 @@ class HadoopFiles:
     def write_text_atomic(self, path: str, text: str) -> None:
         """Write to a hidden temporary name, then rename into place."""
         final = self._Path(path)
-        tmp = self._Path(final.getParent(), "." + final.getName() + ".tmp")
+        tmp = self._Path(final.getParent(), f".{final.getName()}.{uuid.uuid4().hex}.tmp")
         out = self.fs.create(tmp, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
@@ -137,6 +137,10 @@ class SnapshotStore:
                 | ((F.col("state") == "open") & (F.col("batch") == c["batch"])))
         return g.where(keep).select(*self.columns)
 
+    def closed_versions(self) -> DataFrame:
+        """Every closed version of the published snapshot."""
+        return self.snapshot().where(F.col("valid_to").isNotNull())
+
     def applied(self) -> list[tuple[int, datetime]]:
         """Every crawl applied so far, as (crawl_id, crawl_ts)."""
         c = self.last_commit()
@@ -147,32 +151,32 @@ class SnapshotStore:
         return None if c is None else _ts_value(c["max_ts"])
 
     # -- writing -------------------------------------------------------------
-    def _write(self, gen: str, batch: int, rows: DataFrame, applied: list) -> dict:
-        path = f"{self.root}/gen={gen}/batch={batch}"
+    def _write(self, gen: str, batch: int, rows: DataFrame, applied: list, max_ts, notes: dict | None) -> dict:
+        """Write one batch, then its commit file; the history's latest time is taken while writing."""
+        seen = Observation()
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        rows.select(*self.columns).withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
-        # The history's latest time, read from the part just written (the
-        # input plan is not run a second time).
-        max_ts = self.spark.read.schema(self.schema).parquet(path).agg(
-            F.greatest(F.max("valid_from"), F.max("valid_to")).alias("m")).first()["m"]
+        (rows.select(*self.columns).observe(seen, F.max(F.greatest("valid_from", "valid_to")).alias("latest"))
+             .withColumn("state", state).write.mode("overwrite").partitionBy("state")
+             .parquet(f"{self.root}/gen={gen}/batch={batch}"))
+        max_ts = max([t for t in (seen.get.get("latest"), max_ts) if t is not None], default=None)
         commit = {"gen": gen, "batch": batch, "max_ts": _ts_text(max_ts),
-                  "applied": [[int(i), _ts_text(t)] for i, t in applied]}
+                  "applied": [[int(i), _ts_text(t)] for i, t in applied], "notes": notes or {}}
         self.files.write_text_atomic(f"{self.root}/_commits/{batch:09d}.json", json.dumps(commit))
         return commit
 
-    def publish_full(self, snapshot: DataFrame, applied: list) -> dict:
+    def publish_full(self, snapshot: DataFrame, applied: list, notes: dict | None = None) -> dict:
         """Write a whole snapshot as a new generation (first load or rebuild).
 
         ``applied`` lists the crawls the snapshot includes beyond the stored
         history; a rebuild keeps the record of everything applied before.
+        ``notes`` are kept in the commit.
         """
         prev = self.last_commit()
-        gen = uuid.uuid4().hex
-        batch = 0 if prev is None else prev["batch"] + 1
-        done = {i: t for i, t in (self.applied() + list(applied))}
-        return self._write(gen, batch, snapshot, sorted(done.items(), key=lambda x: (x[1], x[0])))
+        done = dict(self.applied() + list(applied))
+        return self._write(uuid.uuid4().hex, 0 if prev is None else prev["batch"] + 1, snapshot,
+                           sorted(done.items(), key=lambda x: (x[1], x[0])), None, notes)
 
-    def publish_step(self, rows: DataFrame, applied: list) -> dict:
+    def publish_step(self, rows: DataFrame, applied: list, notes: dict | None = None) -> dict:
         """Publish the result of applying later crawls to the open versions.
 
         ``rows`` is that result: versions it closed plus every open version.
@@ -180,17 +184,4 @@ class SnapshotStore:
         prev = self.last_commit()
         if prev is None:
             raise RuntimeError("publish a full snapshot first")
-        gen, batch = prev["gen"], prev["batch"] + 1
-        path = f"{self.root}/gen={gen}/batch={batch}"
-        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        (rows.select(*self.columns).withColumn("state", state)
-             .write.mode("overwrite").partitionBy("state").parquet(path))
-        # The history's latest time, from the small part just written.
-        written = self.spark.read.parquet(path).agg(
-            F.greatest(F.max("valid_from"), F.max("valid_to")).alias("m")).first()["m"]
-        prev_max = _ts_value(prev["max_ts"])
-        max_ts = max([x for x in (written, prev_max) if x is not None], default=None)
-        commit = {"gen": gen, "batch": batch, "max_ts": _ts_text(max_ts),
-                  "applied": [[int(i), _ts_text(t)] for i, t in self.applied() + list(applied)]}
-        self.files.write_text_atomic(f"{self.root}/_commits/{batch:09d}.json", json.dumps(commit))
-        return commit
+        return self._write(prev["gen"], prev["batch"] + 1, rows, self.applied() + list(applied), _ts_value(prev["max_ts"]), notes)
