@@ -249,3 +249,26 @@ def clean_history(snapshot: DataFrame, market: MarketSpec, host: str | None = No
         "valid_from",
         F.coalesce(F.col("valid_to"), F.lit(distant_future).cast("timestamp_ntz")).alias("valid_to"))
     return base.select(*market.history_columns)
+
+
+def repair(snapshot: DataFrame) -> DataFrame:
+    """A stored history without copies and without overlapping versions, plus ``was_repaired``.
+
+    Of rows with equal ``scd_id`` one stays.  A version that is open, or ends
+    later than the next version of its listing starts, ends there instead.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from", "scd_id"))
+    ends = F.when(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_next")), F.coalesce("_next", "valid_to")) \
+        .otherwise(F.col("valid_to"))
+    rows = snapshot.dropDuplicates(["scd_id"]).withColumn("_next", following).withColumn("_end", ends)
+    return rows.withColumn("was_repaired", ~F.col("_end").eqNullSafe(F.col("valid_to"))) \
+        .withColumn("valid_to", F.col("_end")).select(*snapshot.columns, "was_repaired")
+
+
+def check_repaired(history: DataFrame) -> None:
+    """Raise if a version occurs twice or a listing has two open versions."""
+    twice = history.groupBy("scd_id").count().where("count > 1")
+    reopened = history.where("valid_to is null").groupBy("id").count().where("count > 1")
+    for found, what in ((twice, "scd_id"), (reopened, "open version of an id")):
+        if not found.isEmpty():
+            raise ValueError(f"repaired history repeats a {what}")

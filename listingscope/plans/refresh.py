@@ -48,7 +48,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
                                                             "fetched_at", *m.log_columns)
         obs = feed.land_rows(rows, raw_path)
         landed_metrics.append((m.name, obs.get.get("rows", 0)))
-        raw = spark.read.parquet(raw_path)
+        raw = spark.read.schema(rows.schema).parquet(raw_path)  # a market without pages has no files
         raw.createOrReplaceTempView(f"raw_{m.name}")
 
         # History: the stored snapshot, then every finished landed crawl after it.
@@ -87,7 +87,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str, out: str | None = None,
         hist = H.clean_history(snapshot, m)
         day = snapshot_max_time(snapshot)
         as_of[m.name] = None if day is None else day.date()
-        daily = PR.daily_prices(hist, as_of[m.name]) if day is not None else hist.limit(0)
+        daily = PR.daily_prices(hist, as_of[m.name])
         daily.write.mode("overwrite").parquet(f"{out}/daily_prices/{m.name}")
         daily = spark.read.parquet(f"{out}/daily_prices/{m.name}")
         relations[m.name] = (cur, hist, daily)
