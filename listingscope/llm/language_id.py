@@ -114,7 +114,7 @@ def _sampled(labelled: DataFrame) -> DataFrame:
         left -= taken
         limits.append((lang, min(2 ** 63 - 1, int(taken / size * 2 ** 64) - 2 ** 63)))
     chosen = labelled.sparkSession.createDataFrame(limits, "_lang string, _limit long")
-    return labelled.join(chosen, (F.col("lang") == F.col("_lang")) & (F.xxhash64("doc_id") <= F.col("_limit")), "left_semi")
+    return labelled.join(F.broadcast(chosen), (F.col("lang") == F.col("_lang")) & (F.xxhash64("doc_id") <= F.col("_limit")), "left_semi")
 
 
 def _packed_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
