@@ -59,7 +59,7 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["shared"]):
             hashes = word_hashes(_words(text))
             starts = np.flatnonzero(np.isin(window_anchors(hashes), np.asarray(shared).view(np.uint64)))
-            out.append((doc_id, starts, run_hashes(hashes, WINDOW_WORDS)[starts].view(np.int64)))
+            out.append((doc_id, starts.astype(np.int32), run_hashes(hashes, WINDOW_WORDS)[starts].view(np.int64)))
         yield pd.DataFrame(out, columns=["doc_id", "starts", "windows"])
 
 
@@ -96,9 +96,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     shared = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     suspects = settled(texts.join(shared, "doc_id"))
 
-    windows = settled(suspects.mapInPandas(_windows, "doc_id long, starts array<long>, windows array<long>")
-                      .select("doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-                      .select("doc_id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")))
+    windows = settled(suspects.mapInPandas(_windows, "doc_id long, starts array<int>, windows array<long>")) \
+        .select("doc_id", F.explode(F.arrays_zip("starts", "windows")).alias("w")) \
+        .select("doc_id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
         .where("first < last").select("window", "first")
     repeats = windows.join(first, "window").where("doc_id > first") \
