@@ -8,9 +8,11 @@ group in one task, so a group holding a third of all rows stays cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingscope.operators.ranks import median, running_counts, same_keys, value_at
+
 
 def _group_col(df: DataFrame, group: str | None) -> Column:
     return F.col(group).cast("string") if group else F.lit(None).cast("string")
@@ -65,32 +67,54 @@ def box_summary(df: DataFrame, value: str = "price", group: str | None = None, m
         raise ValueError("method must be 'midpoint' or 'linear'")
     d = df.select(_group_col(df, group).alias("grp"), F.col(value).cast("double").alias("v")).where(
         F.col("v").isNotNull())
-    counts = d.groupBy("grp", "v").agg(F.count(F.lit(1)).alias("c"))
-    whole = Window.partitionBy("grp")
-    running = whole.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("last_rank", F.sum("c").over(running)).withColumn("n", F.sum("c").over(whole))
+    ranked = running_counts(d.groupBy("grp", "v").agg(F.count(F.lit(1)).alias("n")), ["grp"], "v")
 
     def quantile(p):
-        n = F.col("n").cast("double")
+        n = F.col("total").cast("double")
         raw = n * p + 0.5 if method == "midpoint" else (n - 1) * p + 1
         position = F.least(F.greatest(raw, F.lit(1.0)), n)
         below = F.floor(position)
-        # the value at a rank is the least one whose last rank reaches it
-        left, right = (F.min(F.when(F.col("last_rank") >= rank, F.col("v"))).over(whole)
-                       for rank in (below, F.least(below + 1, F.col("n"))))
-        return left + (position - below) * (right - left)
-
+        left, right = value_at(below, "v"), value_at(F.least(below + 1, F.col("total")), "v")
+        return left + F.max(position - below) * (right - left)
+
+    boxes = ranked.groupBy("grp").agg(F.max("total").alias("n"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"),
+                                      quantile(0.75).alias("q3"))
+    # boxes meet the values part by part, so that a large group stays spread out
+    placed = ranked.select("grp", "part").distinct()
+    by_group = boxes.withColumnRenamed("grp", "_grp")
+    placed = placed.join(by_group, same_keys(placed, by_group, ["grp"])).drop("_grp").withColumnsRenamed({"grp": "_grp", "part": "_part"})
+    counts = ranked.select("grp", "part", "v", F.col("n").alias("c"))
     reach = 1.5 * (F.col("q3") - F.col("q1"))
-    boxes = (ranked.select("grp", "v", "c", "n", quantile(0.25).alias("q1"), quantile(0.5).alias("median"),
-                           quantile(0.75).alias("q3"))
-             .withColumn("lower_whisker", F.min(F.when(F.col("v") >= F.col("q1") - reach, F.col("v"))).over(whole))
-             .withColumn("upper_whisker", F.max(F.when(F.col("v") <= F.col("q3") + reach, F.col("v"))).over(whole)))
-    outside = (F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))
-    same = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker"]
-    return boxes.groupBy("grp").agg(
-        *(F.max(c).alias(c) for c in same),
-        F.array_sort(F.flatten(F.collect_list(
-            F.when(outside, F.array_repeat("v", F.col("c").cast("int")))))).alias("outliers"))
+    low, high = F.col("v") < F.col("q1") - reach, F.col("v") > F.col("q3") + reach
+    return counts.join(placed, same_keys(counts, placed, ["grp", "part"])).groupBy("grp").agg(
+        *(F.max(c).alias(c) for c in ("n", "q1", "median", "q3")),
+        F.min(F.when(~low, F.col("v"))).alias("lower_whisker"), F.max(F.when(~high, F.col("v"))).alias("upper_whisker"),
+        F.array_sort(F.flatten(F.collect_list(F.when(low | high, F.array_repeat("v", F.col("c").cast("int")))))).alias("outliers"))
+
+
+def time_on_market(versions: DataFrame) -> DataFrame:
+    """How long each listing was offered: market, id, main_province, fuel_type and days (NULL while it still is).
+
+    ``versions`` is a version history with its market.  Times when a listing was
+    gone in between count.  Province and fuel type are those of its last version.
+    """
+    last = F.max_by(F.struct("location_mainProvince", "fuelType"), F.struct("valid_from", "scd_id"))
+    seconds = F.expr("cast(cast(max(valid_to) - min(valid_from) as interval second) as decimal(20, 6))")
+    return versions.groupBy("market", "id").agg(
+        last.alias("last"), F.when(F.count_if(F.col("valid_to").isNull()) == 0, seconds / 86400).cast("double").alias("days")
+    ).select("market", "id", F.col("last.location_mainProvince").alias("main_province"), F.col("last.fuelType").alias("fuel_type"), "days")
+
+
+def time_on_market_summary(listings: DataFrame) -> DataFrame:
+    """Listings, removed ones and their days on the market, per market, province and fuel type."""
+    keys = ["market", "main_province", "fuel_type"]
+    counts = listings.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"), F.count("days").alias("removed"),
+                                         F.avg("days").alias("avg_days"), F.max("days").alias("max_days"))
+    days = listings.where("days is not null").groupBy(*keys, "days").agg(F.count(F.lit(1)).alias("n"))
+    medians = running_counts(days, keys, "days").groupBy(*(F.col(k).alias(f"_{k}") for k in keys)) \
+        .agg(median("days").alias("median_days"))
+    return counts.join(medians, same_keys(counts, medians, keys), "left") \
+        .select(*keys, "listings", "removed", "avg_days", "median_days", "max_days")
 
 
 def price_summary(df: DataFrame, keys: list[str]) -> DataFrame:

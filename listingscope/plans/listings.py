@@ -14,9 +14,11 @@ from listingscope.functions.cleaning import iso_instant
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import search as S
 from listingscope.operators import comparables
+from listingscope.operators.activity import SEARCHED, search_activity
 from listingscope.operators.listings import current_listings, latest_per_listing, tracked_values
+from listingscope.plans.history import finished_crawls, number_crawls
 from listingscope.session import checkpoint_root
-from listingscope.sources.tables import crawl_rows, read_table, sightings
+from listingscope.sources.tables import crawl_rows, read_table, rows_of_crawls, sightings
 
 
 def current_for(spark: SparkSession, data_dir: str, market: MarketSpec | str,
@@ -83,6 +85,19 @@ def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.saved_search_matches(read_table(spark, data_dir, "saved_searches"), listings).select("search_id", "id")
 
 
+def saved_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches of every saved search at every finished crawl since it was created, and how active it is."""
+    listings, crawls = [], []
+    for m in (CARS, MOTORCYCLES):
+        numbered = number_crawls(finished_crawls(spark, data_dir, m))
+        log = rows_of_crawls(sightings(spark, data_dir, m), [r["crawl_id"] for r in numbered.collect()])
+        current = current_listings(log, m, by=("crawl_id",)).join(F.broadcast(numbered), "crawl_id")
+        listings.append(current.select(F.lit(m.name).alias("market"), "k", *SEARCHED))
+        crawls.append(numbered.withColumn("market", F.lit(m.name)))
+    return search_activity(read_table(spark, data_dir, "saved_searches"), listings[0].unionByName(listings[1]),
+                           crawls[0].unionByName(crawls[1]))
+
+
 def refine_results(spark: SparkSession, data_dir: str, conditions=(("price", ">=", 2000), ("title", "contains", "a")),
                    **search) -> DataFrame:
     """A search result narrowed by AND-ed column conditions."""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from listingscope.markets import CARS, MOTORCYCLES
 from listingscope.operators import history as H
+from listingscope.operators.stats import time_on_market, time_on_market_summary
 from listingscope.plans import listings, prices
+from listingscope.plans.history import shared_history
 from listingscope.sources.relations import Relations
 from listingscope.sources.tables import read_table
 
@@ -50,3 +52,17 @@ def repaired_history(spark: SparkSession, data_dir: str, root: str | None = None
             F.lit(m.name).alias("market"), "scd_id", "id", "valid_from", "valid_to",
             (~F.col("valid_to").eqNullSafe(F.col("_before"))).alias("was_repaired")))
     return changes[0].unionByName(changes[1])
+
+
+def listing_time_on_market(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How long listings stay on the market, by market, province and fuel type.
+
+    The days of every listing are stored as the relation ``days_on_market``, and
+    those of removed ones are summed up.
+    """
+    relations = Relations(spark, root)
+    cars, motorcycles = (shared_history(spark, data_dir, m).select(
+        F.lit(m.name).alias("market"), "id", "scd_id", "valid_from", "valid_to", "location_mainProvince", "fuelType")
+        for m in (CARS, MOTORCYCLES))
+    relations.publish("days_on_market", time_on_market(cars.unionByName(motorcycles)))
+    return time_on_market_summary(relations.read("days_on_market"))
