@@ -16,12 +16,38 @@ from listingscope.llm.shared import ascii_lower, broadcast_if_small, let, table,
 WINDOW_WORDS = 10
 #: With more distinct windows than this the lookup is a shuffled join.
 BROADCAST_WINDOWS = 1_000_000
+#: Long texts are cut into stretches of this many words, so that never all windows of a text are held at once.
+STRETCH_WORDS = 500
 #: ASCII characters that separate words, once A-Z are in lower case.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATOR = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+FIRST_WORDS = rf"^(?:[^{SEPARATOR}]++[{SEPARATOR}]*+){{1,{WINDOW_WORDS - 1}}}+"
+STRETCH = rf"[{SEPARATOR}]*+(?:[^{SEPARATOR}]++[{SEPARATOR}]*+){{1,{STRETCH_WORDS}}}+"
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, f"[{SEPARATOR}]+"), lambda w: w != "")
 
 
 def words_of() -> Column:
-    return F.filter(F.split(ascii_lower(text_of()), SEPARATORS), lambda w: w != "")
+    return _words(ascii_lower(text_of()))
+
+
+def _stretches() -> Column:
+    """The text in lower case, cut after every STRETCH_WORDS words."""
+    return F.regexp_extract_all(ascii_lower(text_of()), F.lit(STRETCH), F.lit(0))
+
+
+def _overlapping_stretches() -> Column:
+    """Stretches as (before, stretch): the words before it, and its text up to where the last window that starts in it ends."""
+    return let(_stretches(), lambda all_: F.transform(all_, lambda stretch, i: F.struct(
+        (i * STRETCH_WORDS).alias("before"),
+        F.concat(stretch, F.coalesce(F.regexp_extract(F.get(all_, i + 1), FIRST_WORDS, 0), F.lit(""))).alias("stretch"))))
+
+
+def count_words() -> Column:
+    """The number of words of the text, without listing them all."""
+    return let(_stretches(), lambda all_: F.when(F.size(all_) == 0, 0).otherwise(
+        (F.size(all_) - 1) * STRETCH_WORDS + F.size(_words(F.get(all_, F.size(all_) - 1))))).cast("long")
 
 
 def _windows(words: Column, length: int) -> Column:
@@ -46,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold benchmark windows: doc_id, n_hit, items (sorted texts of item_id).
 
     ``n_hit`` counts the words inside any occurrence of a window.  NULL texts
-    have no words; an empty benchmark finds nothing.  Rows that share a doc_id
+    have no words; an empty benchmark finds nothing; very long texts are read in stretches.  Rows that share a doc_id
     are reported as one.
     """
     known = benchmark_windows(benchmark)
@@ -54,8 +80,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not lengths:
         return docs.select("doc_id", F.lit(0).cast("long").alias("n_hit"),
                            F.array().cast("array<string>").alias("items")).limit(0)
-    windows = let(words_of(), lambda words: F.concat(*(_windows(words, n) for n in lengths)))
-    hits = docs.select("doc_id", F.inline(windows)) \
+    windows = let(_words(F.col("stretch")), lambda words: F.concat(*(_windows(words, n) for n in lengths)))
+    hits = docs.select("doc_id", F.inline(_overlapping_stretches())).select("doc_id", "before", F.inline(windows)) \
+        .withColumn("start", F.col("before") + F.col("start")) \
         .join(broadcast_if_small(known.withColumnRenamed("length", "_length"), BROADCAST_WINDOWS), "window")
     words = hits.select("doc_id", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)).alias("at"),
                         "items")
@@ -73,9 +100,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document how many words, and which benchmark items, leak into it."""
     docs = table(spark, data_dir, "documents")
     leaks = find_leaks(docs, table(spark, data_dir, "benchmark"))
-    count = F.size(F.filter(F.split(ascii_lower(text_of()), SEPARATORS), lambda w: w != ""))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return docs.select("doc_id", count.cast("long").alias("n_words")).join(leaks, "doc_id", "left").select(
+    return docs.select("doc_id", count_words().alias("n_words")).join(leaks, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),

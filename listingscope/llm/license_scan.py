@@ -64,8 +64,10 @@ RULES = [
     ("BSD-2-Clause", ["bsd-forms", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-forms", "bsd-source", "bsd-binary", "bsd-names"]),
 ]
-#: A sentence ends at . ! ? : or ; before white space, at a line without words (also inside comments), or after a whole line (both readings are looked up).
-SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n[\s#*/;%!<>-]*\n"
+#: A sentence ends at . ! ? : or ; before white space, at a line without words (also inside comments), around a line that names
+#: the owner of the copyright, or after a whole line (both readings are looked up).
+SENTENCE_END = (r"(?m)[.!?:;]+(?=\s|$)|\n[\s#*/;%!<>-]*\n"
+                r"|^[\s#*/;%!<>-]*(?:Copyright (?!notice|holder|owner|and |law|licen[cs]e)|\([cC]\) ?\d|©|All rights reserved).*$")
 #: Only sentences with one of these are looked up.
 TELLING = "licen|permi|redistribut|warranty|copyright|cc0"
 
@@ -74,7 +76,7 @@ def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(ascii_lower(text), r"[^a-z0-9]+", " "))
 
 
-def _known_sentences() -> tuple[dict[str, str], list[tuple[str, str]]]:
+def _known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
     """Identifiers by normalised sentence, and for each rule its licence and identifiers in order."""
     known: dict[str, str] = {}
     ids: dict[str, list[str]] = {}
@@ -82,7 +84,7 @@ def _known_sentences() -> tuple[dict[str, str], list[tuple[str, str]]]:
         pieces = [p for p in re.split(SENTENCE_END, text) if re.search(TELLING, p.lower())]
         words = [re.sub(r"[^a-z0-9]+", " ", p.lower()).strip() for p in pieces]
         ids[name] = [known.setdefault(w, f"{name}-{i}" if i > 1 else name) for i, w in enumerate(words, 1)]
-    return known, [(licence, " ".join(i for name in names for i in ids[name])) for licence, names in RULES]
+    return known, [(licence, [i for name in names for i in ids[name]]) for licence, names in RULES]
 
 
 def _parts(text: Column) -> Column:
@@ -109,12 +111,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     sequences = found.groupBy("doc_id").agg(order.alias("found")).withColumn("sentences", F.col("found.known"))
     # a sentence on a line of its own was looked up twice, but counts once
     once = F.array_distinct(F.transform("found", lambda s: F.struct(s["sentence"], s["known"].alias("known"))))["known"]
-    held = F.concat(F.lit(" "), F.array_join(once, " "), F.lit(" "))
-    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {ids} ").alias("ids")) for name, ids in sequences_of))
-    matched = F.filter(rules, lambda rule: F.contains(held, rule["ids"]))
+    held = F.array_join(F.transform(once, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "")
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids"))
+                      for name, ids in sorted(sequences_of, key=lambda rule: -len(rule[1]))))
+    # the longest rules come first and use up their sentences, so that a licence isn't taken for a shorter one that it contains
+    start = F.struct(held.alias("left"), F.array().cast("array<string>").alias("names"))
+    matched = F.aggregate(rules, start, lambda found, rule: F.struct(
+        F.replace(found["left"], rule["ids"], F.lit("|")).alias("left"),
+        F.when(F.contains(found["left"], rule["ids"]), F.array_append(found["names"], rule["name"])).otherwise(found["names"]).alias("names")))
     none = F.array().cast("array<string>")
     return docs.select("doc_id").join(
-        sequences.select("doc_id", "sentences", F.array_sort(F.array_distinct(matched["name"])).alias("licenses")),
+        sequences.select("doc_id", "sentences", F.array_sort(F.array_distinct(matched["names"])).alias("licenses")),
         "doc_id", "left").select("doc_id", F.coalesce("sentences", none).alias("sentences"),
                                  F.coalesce("licenses", none).alias("licenses"))
 

@@ -1,11 +1,13 @@
 """The main text of web pages.
 
 The standard library's parser streams tags and text; no document tree is built.
-Each block of text (paragraph, heading, list item, ...) is a line with a ratio
+Menus, adverts, hidden parts and the like are left out by their tags and names.
+Each other block of text (paragraph, heading, list item, ...) is a line with a ratio
 of characters to tags.  The ratios are smoothed with a Gaussian, so that a short
 paragraph between long ones counts as content, and lines above a threshold form
-the content cluster.  The smallest region that holds the whole cluster, or all
-<article> elements, are the article, and all of its blocks are returned but those in menus, adverts, forms and the like.
+the content cluster.  It chooses the regions: the <article> elements that hold
+some of it, or else the smallest region that holds all of it.  All of their blocks
+are returned.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,56 +34,79 @@ BLOCKS = REGIONS | SKIPPED | {
     "html", "header", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre",
     "figure", "figcaption", "table", "thead", "tbody", "tfoot", "tr", "th", "caption", "address", "details", "summary", "hr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in class, id or role that mark such parts in any element.
+#: Words that mark such parts in any element's class, id or role, if the other words of the name are general ones.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|dialog|overlay|"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|dialog|overlay|"
     r"comments?|respond|reply|replies|disqus|sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|pagination|"
-    r"footer|contentinfo|masthead|share|sharing|social|related|recommended|newsletter|subscribe|search|login|signup)"
-    r"(?=$|[\s_-])", re.IGNORECASE)
-#: Names that tell what an element goes with, not what it is: with-sidebar, has-comments.
-MODIFIERS = re.compile(r"(?:with|has|no|without)[_-]", re.IGNORECASE)
+    r"footer|contentinfo|masthead|share|sharing|social|related|recommended|newsletter|subscribe|search|login|signup", re.IGNORECASE)
+GENERAL_NAMES = re.compile(
+    r"\d*|site|page|blog|post|posts|article|articles|story|stories|entry|reader|user|main|global|primary|secondary|top|bottom|left|"
+    r"right|inner|outer|box|wrap|wrapper|container|content|area|block|section|list|items?|widget|panel|bar|buttons?|links?|form|"
+    r"slot|unit|row|group|header|title|text|thread|results", re.IGNORECASE)
+#: Where a name is cut into words: cookie-notice, cookie_notice, cookieNotice.
+NAME_PARTS = re.compile(r"[_-]+|(?<=[a-z])(?=[A-Z])")
+#: First words that tell what an element goes with, not what it is: with-sidebar, has-comments.
+MODIFIERS = {"with", "has", "no", "without"}
 HEAD_CONTENT = {"base", "link", "meta", "title", "script", "style", "noscript", "template"}
-#: Marks parts that are skipped whatever they hold.
-ALWAYS = 0
 SMOOTHING_LINES = 1.0
 
 
+class Skip(IntEnum):
+    """How sure it is that an element is no part of the article."""
+    NO = 0
+    PARTLY_NAMED = 1  # kept if most of the page's text is in it
+    FORM = 2  # kept if most of the text is in it and the page marks no article
+    NAMED = 3
+    ALWAYS = 4
+
+
+@dataclass
+class Part:
+    """An element that is a region or may be skipped; parts are numbered in page order, the whole page is 0."""
+    parent: int
+    tag: str
+    skip: Skip
+
+
+def _named(name: str) -> Skip:
+    words = NAME_PARTS.split(name)
+    telling = [w for w in words if SKIPPED_NAMES.fullmatch(w)]
+    if not telling or words[0].lower() in MODIFIERS or not all(w in telling or GENERAL_NAMES.fullmatch(w) for w in words):
+        return Skip.NO
+    return Skip.NAMED if len(telling) == len(words) else Skip.PARTLY_NAMED
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, skipped parts around it, regions around it) for each block."""
+    """Collects (text, tags, innermost part) for each block, and the parts."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, frozenset[int], tuple[int, ...]]] = []
-        self._open: list[tuple[str, int | None, int]] = []  # tag, skipped part it starts (ALWAYS or number), region number
+        self.lines: list[tuple[str, int, int]] = []
+        self.parts = [Part(0, "", Skip.NO)]
+        self._open: list[tuple[str, int]] = [("", 0)]  # tag and innermost part
+        self._counts: Counter[str] = Counter()  # open elements by tag
         self._text: list[str] = []
-        self._tags, self._regions = 0, 0
-        self.kinds: dict[int, str] = {}
-        self._names = 0  # parts skipped for their name so far, numbered from 1
-        self.whole_names: set[int] = set()
-        self.around_article: set[int] | None = None
+        self._tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, frozenset(skip for _, skip, _ in self._open if skip is not None),
-                               tuple(region for _, _, region in self._open if region)))
+            self.lines.append((text, self._tags, self._open[-1][1]))
         self._text, self._tags = [], 0
 
-    def _skips(self, tag: str, attrs: dict[str, str | None]) -> int | None:
+    def _skips(self, tag: str, attrs: dict[str, str | None]) -> Skip:
         if tag in SKIPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return ALWAYS
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open):
-            return ALWAYS
+            return Skip.FORM if tag == "form" else Skip.ALWAYS
+        if tag == "header" and not self._counts["article"] and not self._counts["main"]:
+            return Skip.ALWAYS
         if re.search(r"display\s*:\s*none", attrs.get("style") or "", re.IGNORECASE):
-            return ALWAYS
-        names = [n for key in ("class", "id", "role") for n in (attrs.get(key) or "").split() if not MODIFIERS.match(n)]
-        found = [m for m in map(SKIPPED_NAMES.search, names) if m]
-        if tag in ("html", "body", "article", "main") or not found:
-            return None
-        self._names += 1
-        if any(m[0] == m.string for m in found):
-            self.whole_names.add(self._names)
-        return self._names
+            return Skip.ALWAYS
+        if tag in ("html", "body", "article", "main"):
+            return Skip.NO
+        return max((_named(n) for key in ("class", "id", "role") for n in (attrs.get(key) or "").split()), default=Skip.NO)
+
+    def _close_last(self) -> None:
+        self._counts[self._open.pop()[0]] -= 1
 
     def parse_marked_section(self, i, report=1):
         try:
@@ -89,35 +116,35 @@ class _Lines(HTMLParser):
             return end + 1 if end >= 0 else i + 3
 
     def handle_starttag(self, tag, attrs):
-        if self._open and self._open[-1][0] == "head" and tag not in HEAD_CONTENT:  # </head> may be left out
+        if self._open[-1][0] == "head" and tag not in HEAD_CONTENT:  # </head> may be left out
             self._end_line()
-            self._open.pop()
-        if tag in ("article", "main") and self.around_article is None:
-            self.around_article = {skip for _, skip, _ in self._open if skip}
+            self._close_last()
         if tag in BLOCKS:
             self._end_line()
-            if self._open and self._open[-1][0] == "p":
-                self._open.pop()
+            if self._open[-1][0] == "p":
+                self._close_last()
         elif tag == "br":
             self._text.append(" ")
         self._tags += 1
-        skips = self._skips(tag, dict(attrs))
-        if tag not in VOID and (tag in BLOCKS or skips is not None):
-            if skips is not None:
+        skip = self._skips(tag, dict(attrs))
+        if tag not in VOID and (tag in BLOCKS or skip):
+            if skip:
                 self._end_line()
-            region = 0
-            if tag in REGIONS:
-                self._regions += 1
-                region, self.kinds[self._regions] = self._regions, tag
-            self._open.append((tag, skips, region))
+            part = self._open[-1][1]
+            if tag in REGIONS or skip:
+                self.parts.append(Part(part, tag, skip))
+                part = len(self.parts) - 1
+            self._open.append((tag, part))
+            self._counts[tag] += 1
 
     def handle_endtag(self, tag):
         self._tags += 1
-        at = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
-        if tag in BLOCKS or at is not None:
+        if tag in BLOCKS or self._counts[tag]:
             self._end_line()
-        if at is not None:
-            del self._open[at:]
+        if self._counts[tag]:
+            while self._open[-1][0] != tag:
+                self._close_last()
+            self._close_last()
 
     def handle_data(self, data):
         self._text.append(data)
@@ -127,29 +154,50 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
-def _skipped_lines(parser: _Lines) -> list[bool]:
-    """Whether each line is in a skipped part.
+def _with_inner(amounts: list[int], parts: list[Part]) -> list[int]:
+    """Amounts of all parts, each with those of the parts inside it."""
+    total = list(amounts)
+    for i in range(len(parts) - 1, 0, -1):
+        total[parts[i].parent] += total[i]
+    return total
 
-    A part named like a menu or sidebar is kept if it holds the page's first
-    article, or most of the text and the word is only a piece of its name.
-    """
-    held: Counter[int] = Counter()
-    total = 0
-    for text, _, skips, _ in parser.lines:
-        if ALWAYS not in skips:
-            total += len(text)
-            held.update(dict.fromkeys(skips, len(text)))
-    kept = (parser.around_article or set()) | {s for s in held if 2 * held[s] > total and s not in parser.whole_names}
-    return [bool(skips - kept) for _, _, skips, _ in parser.lines]
+
+def _inside(marked: set[int], parts: list[Part]) -> list[bool]:
+    """Whether each part is marked or inside a marked one."""
+    found = [0 in marked]
+    for i, part in enumerate(parts[1:], 1):
+        found.append(i in marked or found[part.parent])
+    return found
 
 
-def _content_lines(lines: list[tuple[str, int, frozenset[int], tuple[int, ...]]]) -> np.ndarray:
+def _skipped_parts(parser: _Lines) -> list[bool]:
+    """Whether each part is skipped or inside a skipped one.
+
+    A form, or a part named like a menu or sidebar, is kept if it holds the page's first article.
+    """
+    parts = parser.parts
+    hidden = _inside({i for i, p in enumerate(parts) if p.skip == Skip.ALWAYS}, parts)
+    held = [0] * len(parts)
+    for text, _, part in parser.lines:
+        if not hidden[part]:
+            held[part] += len(text)
+    held = _with_inner(held, parts)
+    around, at = set(), next((i for i, p in enumerate(parts) if p.tag in ("article", "main") and not hidden[i]), 0)
+    marked = at > 0
+    while at:
+        around.add(at)
+        at = parts[at].parent
+    kept = lambda i, skip: i in around or 2 * held[i] > held[0] and (skip == Skip.PARTLY_NAMED or skip == Skip.FORM and not marked)
+    return _inside({i for i, p in enumerate(parts) if p.skip == Skip.ALWAYS or p.skip and not kept(i, p.skip)}, parts)
+
+
+def _content_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
     """Lines whose smoothed text-to-tag ratio reaches the threshold."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines], dtype=float)
+    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines], dtype=float)
     reach = np.arange(-3, 4)
     weights = np.exp(-0.5 * (reach / SMOOTHING_LINES) ** 2)
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), weights / weights.sum(), mode="valid")
-    return smooth >= min(smooth.std(), smooth.mean())
+    return smooth >= min(smooth.std(), smooth.mean()) - 1e-9
 
 
 def main_text(html: str | None) -> str:
@@ -157,26 +205,24 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    if not parser.lines:
+    parts, skipped = parser.parts, _skipped_parts(parser)
+    lines = [line for line in parser.lines if not skipped[line[2]]]
+    if not lines:
         return ""
-    skipped = _skipped_lines(parser)
-    weight: Counter[int] = Counter()
-    for (text, _, _, regions), good, skip in zip(parser.lines, _content_lines(parser.lines), skipped):
-        if good and not skip:
-            weight.update(dict.fromkeys((0, *regions), len(text)))
-    lines = [(text, regions) for (text, _, _, regions), skip in zip(parser.lines, skipped) if not skip]
-    named = {r for r, kind in parser.kinds.items() if kind in ("article", "main")}
-    if any(weight[r] for r in named):  # every outermost article, or the one inside that holds all of its content
-        chosen = {}
-        for _, regions in lines:
-            nested = [r for r in regions if r in named]
-            for r in nested:
-                if r == nested[0] or weight[r] == weight[nested[0]] > 0:
-                    chosen[nested[0]] = max(r, chosen.get(nested[0], 0))
-        chosen = set(chosen.values())
-    else:  # the innermost region with the whole cluster
-        chosen = {max((r for r in weight if weight[r] == weight[0]), default=0)}
-    return "\n\n".join(text for text, regions in lines if chosen & {0, *regions})
+    weight = [0] * len(parts)
+    for (text, _, part), good in zip(lines, _content_lines(lines)):
+        weight[part] += len(text) * bool(good)
+    weight = _with_inner(weight, parts)
+    chosen, outermost = {}, [0] * len(parts)
+    for i, part in enumerate(parts):
+        named = part.tag in ("article", "main")
+        outermost[i] = outermost[part.parent] or i * named
+        if named and weight[i] and weight[i] == weight[outermost[i]]:
+            chosen[outermost[i]] = i  # every outermost article with content, or the one inside that holds all of it
+    if not chosen:  # the innermost region with the whole cluster
+        chosen[0] = max(i for i, p in enumerate(parts) if weight[i] == weight[0] and (i == 0 or p.tag in REGIONS)) if weight[0] else 0
+    inside = _inside(set(chosen.values()), parts)
+    return "\n\n".join(text for text, _, part in lines if inside[part])
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -104,6 +105,33 @@ def test_benchmark_passages(spark, docs, texts):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_against_every_window(spark, docs, texts):
+    """Passages at the ends and across the stretches of a long text, short items, repeated words and separators."""
+    split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    long = [f"w{i % 1700}" for i in range(3000)]
+    texts = texts | {900: "--" + ", ".join(long) + "!", 901: " ".join(long[:500]), 902: "x " * 1200, 903: "..."}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = [("a", " ".join(long[490:515])), ("b", "X-x"), ("c", " ".join(long[-12:])), ("d", "w999"), ("e", "!"), ("f", prose(300)),
+             ("g", texts[8]), ("g", "one"), ("h", " ".join(long[:10]))]
+    expected = {}
+    for i, t in texts.items():
+        words, hit, found = split(t), set(), set()
+        for item, passage in items:
+            p = split(passage)
+            n = min(10, len(p))
+            known = {tuple(p[j:j + n]) for j in range(len(p) - n + 1)} if p else set()
+            for j in range(len(words) - n + 1):
+                if tuple(words[j:j + n]) in known:
+                    hit |= set(range(j, j + n))
+                    found.add(item)
+        if hit:
+            expected[i] = (len(hit), sorted(found))
+    found = decontaminate.find_leaks(rows, spark.createDataFrame(items, "item_id string, text string"))
+    assert {r["doc_id"]: (r["n_hit"], r["items"]) for r in found.collect()} == expected
+    counts = {r["doc_id"]: r["n"] for r in rows.select("doc_id", decontaminate.count_words().alias("n")).collect()}
+    assert counts == {i: len(split(t)) for i, t in texts.items()}
+
+
 def test_mix_reaches_its_targets(docs, texts):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(texts) and sum(r["size"] for r in rows) == sum(len((t or "").split()) for t in texts.values())
@@ -264,3 +292,67 @@ def test_main_text_on_common_markup():
                  f"<body><div class='sidebar-wrap'><p>{LONG}</p></div></body>", f"<body><![foo[ x ]]><p>{LONG}</p></body>"):
         assert main_text.main_text(page) == LONG, page
     assert main_text.main_text(f"<p>{LONG}</p><![foo[").startswith(LONG)
+
+
+def test_main_text_inside_forms_and_beside_part_names():
+    """Some frameworks put the whole page into a form."""
+    form = "<form><label>Your mail</label><input name=mail></form>"
+    for page in (f"<body><form action=/page><div><p>{LONG}</p></div></form></body>", f"<form><article><p>{LONG}</p>{form}</article></form>",
+                 f"<article><div class='search-methods'><p>{LONG}</p></div><div class='cookie-notice'>{LONG}</div></article>",
+                 f"<article><p>{LONG}</p><form><p>{LONG} {LONG}</p></form></article>", f"<div class=cookieBanner>ok</div><p>{LONG}</p>"):
+        assert main_text.main_text(page) == LONG, page
+
+
+def test_main_text_regions_follow_the_text_ratio(monkeypatch):
+    """Cards that lead to other articles are articles by their tags, but hold little text."""
+    card = "<article><a href=/x><img src=x><b>Other</b></a><a href=/y><i>More</i></a></article>"
+    page = f"<body><article>{f'<p>{LONG}</p>' * 4}</article>{card * 6}</body>"
+    menu = "<div><a href=/x><b>Menu</b></a></div>" * 6 + f"<div>{f'<p>{LONG}</p>' * 4}</div>"
+    assert main_text.main_text(page) == main_text.main_text(menu) == "\n\n".join([LONG] * 4)
+    monkeypatch.setattr(main_text, "_content_lines", lambda lines: [True] * len(lines))
+    assert "Other" in main_text.main_text(page) and "Menu" in main_text.main_text(menu)
+
+
+def test_main_text_of_deeply_nested_tags():
+    assert main_text.main_text("<div>a " * 100_000).count("a") == 100_000
+
+
+def test_main_text_of_a_table(spark):
+    rows = [(1, "u", f"<p>{LONG}</p>", "x"), (1, "u", f"<p>{LONG}</p>", "x"), (2, None, None, None), (None, "v", "", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = main_text.extract_main_text(pages)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, "u", LONG, len(LONG))] * 2 + [(2, None, "", 0), (None, "v", "", 0)], key=str)
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+BSD = """Copyright (c) 2020, Some One
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_longest_licence_counts_and_copyright_lines_do_no_harm(spark):
+    grant, condition = (license_scan.SENTENCES[f"mit-{part}"] for part in ("grant", "condition"))
+    isc = license_scan.SENTENCES["isc-grant"].replace("with or", "\nwith or")
+    rows = [("two", BSD), ("three", BSD + BSD_NAMES), ("both", BSD + BSD_NAMES + "\n" + BSD), ("isc", f"Copyright 2020 Me\nCopyright © You\n{isc}."),
+            ("mit", f"# Copyright (c) 2020 Me\n# {grant}:\n#\n# {condition}."), ("long", "word " * 300_000 + "\n\n" + BSD), ("two", "Nothing.")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").withColumn("licenses", F.lit("clash"))
+    found = {i: r["licenses"] for i, r in by_id(license_scan.scan_licenses(docs)).items()}
+    assert found == {"two": ["BSD-2-Clause"], "three": ["BSD-3-Clause"], "both": ["BSD-2-Clause", "BSD-3-Clause"], "isc": ["ISC"],
+                     "mit": ["MIT"], "long": ["BSD-2-Clause"]}
+    assert license_scan.scan_licenses(docs.limit(0)).count() == 0
