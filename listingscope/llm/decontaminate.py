@@ -16,7 +16,8 @@ from listingscope.llm.shared import ascii_lower, broadcast_if_small, let, table,
 WINDOW_WORDS = 10
 #: With more distinct windows than this the lookup is a shuffled join.
 BROADCAST_WINDOWS = 1_000_000
-#: Long texts are cut into stretches of this many words, so that never all windows of a text are held at once.
+#: Texts of more bytes are cut into stretches of STRETCH_WORDS words, so that never all windows of a long text are held at once.
+LONG_TEXT = 1 << 20
 STRETCH_WORDS = 500
 #: ASCII characters that separate words, once A-Z are in lower case.
 SEPARATOR = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -38,16 +39,22 @@ def _stretches() -> Column:
 
 
 def _overlapping_stretches() -> Column:
-    """Stretches as (before, stretch): the words before it, and its text up to where the last window that starts in it ends."""
-    return let(_stretches(), lambda all_: F.transform(all_, lambda stretch, i: F.struct(
+    """Stretches as (before, stretch): the words before it, and its text up to where the last window that starts in it ends.
+
+    Other texts than long ones are a single stretch.
+    """
+    cut = let(_stretches(), lambda all_: F.transform(all_, lambda stretch, i: F.struct(
         (i * STRETCH_WORDS).alias("before"),
         F.concat(stretch, F.coalesce(F.regexp_extract(F.get(all_, i + 1), FIRST_WORDS, 0), F.lit(""))).alias("stretch"))))
+    whole = F.array(F.struct(F.lit(0).alias("before"), ascii_lower(text_of()).alias("stretch")))
+    return F.when(F.octet_length(text_of()) > LONG_TEXT, cut).otherwise(whole)
 
 
 def count_words() -> Column:
-    """The number of words of the text, without listing them all."""
-    return let(_stretches(), lambda all_: F.when(F.size(all_) == 0, 0).otherwise(
-        (F.size(all_) - 1) * STRETCH_WORDS + F.size(_words(F.get(all_, F.size(all_) - 1))))).cast("long")
+    """The number of words of the text; those of a long text are never listed all at once."""
+    cut = let(_stretches(), lambda all_: F.when(F.size(all_) == 0, 0).otherwise(
+        (F.size(all_) - 1) * STRETCH_WORDS + F.size(_words(F.get(all_, F.size(all_) - 1)))))
+    return F.when(F.octet_length(text_of()) > LONG_TEXT, cut).otherwise(F.size(words_of())).cast("long")
 
 
 def _windows(words: Column, length: int) -> Column:

@@ -105,9 +105,11 @@ def test_benchmark_passages(spark, docs, texts):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
-def test_benchmark_passages_against_every_window(spark, docs, texts):
+@pytest.mark.parametrize("long_text", [1000, 1 << 20])
+def test_benchmark_passages_against_every_window(spark, texts, monkeypatch, long_text):
     """Passages at the ends and across the stretches of a long text, short items, repeated words and separators."""
     split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    monkeypatch.setattr(decontaminate, "LONG_TEXT", long_text)
     long = [f"w{i % 1700}" for i in range(3000)]
     texts = texts | {900: "--" + ", ".join(long) + "!", 901: " ".join(long[:500]), 902: "x " * 1200, 903: "..."}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
