@@ -15,6 +15,7 @@ from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import search as S
 from listingscope.operators import comparables
 from listingscope.operators.activity import SEARCHED, search_activity
+from listingscope.operators import price_drivers as drivers
 from listingscope.operators.listings import current_listings, latest_per_listing, tracked_values
 from listingscope.plans.history import finished_crawls, number_crawls
 from listingscope.session import checkpoint_root
@@ -143,3 +144,10 @@ def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [df.select(F.lit(market).alias("market"), "id", "title", "year", F.col("price").cast("double").alias("price"))
              for market, df in current_by_market(spark, data_dir).items()]
     return comparables.comparable_prices(parts[0].unionByName(parts[1]).checkpoint())
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much mileage, year, fuel type and province each change the price of a vehicle, per market."""
+    cars, motorcycles = (df.select(F.lit(market).alias("market"), "km", "year", "fuel_type", "main_province", "price")
+                         for market, df in current_by_market(spark, data_dir).items())
+    return drivers.price_drivers(cars.unionByName(motorcycles))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec
 from listingscope.operators import history as H
+from listingscope.operators.restatements import restated_prices
 from listingscope.plans.history import lasting_store, number_crawls, observations, snapshot_max_time
 from listingscope.sources.store import SnapshotStore
 from listingscope.sources.tables import manifests, sightings, stored_snapshot
@@ -107,3 +108,15 @@ def nightly_history_runs(spark: SparkSession, data_dir: str, until: datetime | N
         for run_at, *numbers in catch_up(spark, data_dir, m, lasting_store(spark, data_dir, m, "nightly", root), until):
             rows.append((m.name, datetime.fromisoformat(run_at), *numbers))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices shown after a nightly run that later proved wrong because a crawl arrived late."""
+    parts = []
+    for m in (CARS, MOTORCYCLES):
+        log, base = sightings(spark, data_dir, m), stored_snapshot(spark, data_dir, m)
+        start = snapshot_max_time(base) or datetime.min
+        finished = manifests(spark, data_dir, m.name).join(log.select("crawl_id").distinct(), "crawl_id", "left_semi")
+        crawls = [(r["crawl_id"], r["crawl_ts"], r["finished_at"]) for r in finished.collect() if r["crawl_ts"] > start]
+        parts.append(restated_prices(log, base, crawls, m).select(F.lit(m.name).alias("market"), "*"))
+    return parts[0].unionByName(parts[1])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listingscope.markets import CARS, MOTORCYCLES
 from listingscope.operators import history as H
 from listingscope.operators import quality as Q
+from listingscope.operators.drift import feed_drift
 from listingscope.plans.listings import current_for
 from listingscope.plans.prices import daily_prices_for, default_as_of
 from listingscope.session import work_dir
@@ -155,3 +156,10 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing pages of each landed crawl."""
     return Q.page_gaps(read_table(spark, data_dir, "feed_pages"))
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl and listing column of both markets: values missing, values never seen before, vanished columns."""
+    cars, motorcycles = (feed_drift(sightings(spark, data_dir, m)).select(F.lit(m.name).alias("market"), "*")
+                         for m in (CARS, MOTORCYCLES))
+    return cars.unionByName(motorcycles)
