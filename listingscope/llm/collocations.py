@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from listingscope.llm.shared import settled, table
+from listingscope.llm.shared import settled, shuffles_freed, table
 from listingscope.llm.words import mixed, run_hashes, word_hashes
 
 SHARDS, BITMAP_BITS = 2, 26
@@ -154,8 +154,9 @@ def phrase_counts(docs: DataFrame, min_count: int = 10, shards: int = SHARDS) ->
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text",
                        (F.spark_partition_id() % shards).alias("shard")).where(F.col("text").isNotNull())
-    pairs = context.broadcast(_mined(docs, 2, min_count, shards))
-    triples = context.broadcast(_mined(docs, 3, min_count, shards, pairs))
+    with shuffles_freed(docs.sparkSession):
+        pairs = context.broadcast(_mined(docs, 2, min_count, shards))
+        triples = context.broadcast(_mined(docs, 3, min_count, shards, pairs))
     counts = docs.select("lang", "text").mapInPandas(_counter(pairs, triples), "lang string, phrase string, n long") \
         .groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
     return counts.where((F.col("f") >= min_count) | (F.col("phrase") == "")) \
