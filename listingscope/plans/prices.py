@@ -15,6 +15,7 @@ from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import history as H
 from listingscope.operators import prices as PR
 from listingscope.operators import search as S
+from listingscope.operators import reposts
 from listingscope.plans.history import shared_history
 from listingscope.plans.listings import current_by_market
 from listingscope.sources.tables import read_table, sightings
@@ -153,3 +154,11 @@ def viewed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     cars, motorcycles = (shared_history(spark, data_dir, m).select(F.lit(m.name).alias("market"), *columns)
                          for m in (CARS, MOTORCYCLES))
     return PR.prices_when_viewed(read_table(spark, data_dir, "detail_requests"), cars.unionByName(motorcycles))
+
+
+def reposted_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with the vehicle it belongs to, also where that was advertised before under other ids."""
+    columns = ["id", "scd_id", "valid_from", "valid_to", "title", "year", "km", "price_amount"]
+    cars, motorcycles = (shared_history(spark, data_dir, m).select(F.lit(m.name).alias("market"), *columns)
+                         for m in (CARS, MOTORCYCLES))
+    return reposts.reposted_vehicles(cars.unionByName(motorcycles))
