@@ -6,7 +6,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from listingscope.operators.activity import search_activity
+from listingscope.operators.activity import offer_changes, search_activity
 from listingscope.operators.ranks import median, running_counts
 from listingscope.operators.stats import box_summary, time_on_market, time_on_market_summary
 
@@ -83,3 +83,11 @@ def test_time_on_market(spark):
     found = {(r["main_province"], r["fuel_type"]): tuple(r)[3:] for r in time_on_market_summary(time_on_market(versions)).collect()}
     assert {k: tuple(x if x is None else round(x, 9) for x in v) for k, v in found.items()} == {
         ("Jaén", "Gas"): (3, 2, 0.875, 0.875, 1.5), (None, None): (1, 1, *3 * [round(1 / 24, 9)]), ("Lugo", None): (1, 0, None, None, None)}
+
+
+def test_an_offer_is_one_row_with_all_its_changes(spark):
+    rows = [("cars", k, "Red Fox", 10, 5.0, None, "used", "Lugo") for k in (1, 1, 2, 4)]
+    listings = spark.createDataFrame(rows, "market string, k int, title string, km int, price double, fuel_type string, offer_type string,"
+                                     "main_province string")
+    offer, = offer_changes(listings).collect()
+    assert sorted(map(tuple, offer["changes"])) == [(1, 2), (2, -1), (3, -1), (4, 1), (5, -1)]
