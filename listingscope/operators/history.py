@@ -30,8 +30,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingscope.functions.cleaning import clean_columns, iso_instant
+from listingscope.functions.cleaning import clean_columns
 from listingscope.markets import MarketSpec
+from listingscope.operators.listings import latest_per_crawl, task_parts, unchanged_runs
 
 SCD_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -116,122 +117,96 @@ def tracked_per_crawl(log: DataFrame, market: MarketSpec) -> DataFrame:
     """Tracked values of every listing in every crawl of a log: one row per (crawl, id)."""
     cols = list(market.tracked_columns)
     needed = sorted(set(cols) | {"crawl_id", "publishedDate", "page", "position"})
-    w = Window.partitionBy("crawl_id", "id").orderBy(
-        iso_instant("publishedDate").desc_nulls_last(),
-        F.col("page").desc_nulls_last(), F.col("position").desc_nulls_last())
-    return (log.select(*needed)
-               .withColumn("_rank", F.row_number().over(w))
-               .where(F.col("_rank") == 1)
-               .select("crawl_id", *cols))
+    return latest_per_crawl(log.select(*needed)).select("crawl_id", *cols)
 
 
-def backfill_events(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame,
-                    market: MarketSpec) -> dict[str, DataFrame]:
-    """Replay numbered crawls over a snapshot in one pass.
+def replay(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec) -> DataFrame:
+    """Replay numbered crawls over a snapshot in one pass: one row per listing.
 
     ``snapshot``: stored versions, one row per ``scd_id``.
     ``observations``: ``crawl_id`` plus tracked columns, one row per (crawl, id).
     ``crawls``: ``crawl_id``, ``crawl_ts``, ``k`` (1..K in time order), all later
     than every time in the snapshot; small (one row per crawl).
 
-    Returns the pieces the history and its change log are built from:
-    ``presence`` (one row per id and crawl with its status), ``segments``
-    (runs of one unchanged version), ``stored_open`` (stored open versions with
-    their new ``valid_to``) and ``deletions`` (id, k of every closing absence).
+    Returns ``id`` with two arrays.  ``runs`` holds the runs of crawls with
+    unchanged values in time order: ``k``, ``k_end``, ``absences`` (crawls without
+    the listing before ``k``), ``returns`` (not in the crawl just before), the
+    values ``v`` and the ``status`` at ``k``.  ``stored`` holds the stored open
+    versions as ``version``, the compared one (``r`` = 1) first.  Only runs are
+    grouped, so a listing that never changes costs one row however many crawls
+    have it.
     """
     cols = list(market.tracked_columns)
-    kk = crawls.select("crawl_id", "k", "crawl_ts")
-    t_of = kk.select(F.col("k").alias("_tk"), F.col("crawl_ts").alias("_t"))
-
-    obs = observations.join(F.broadcast(kk.select("crawl_id", "k")), "crawl_id").select(
-        "id", "k", F.struct(*[F.col(c) for c in cols]).alias("v"))
-
-    # Stored open versions, ranked from the compared one (r = 1) downwards.
-    stored = rank_open_versions(snapshot).select(
-        "id", F.col("_r").alias("r"), F.col("scd_id").alias("s_scd"),
-        F.struct(*[F.col(c) for c in cols]).alias("s_v"))
-
-    by_id = Window.partitionBy("id").orderBy("k")
-    pres = (obs.withColumn("i", F.row_number().over(by_id))
-               .withColumn("prev_k", F.lag("k").over(by_id))
-               .withColumn("prev_v", F.lag("v").over(by_id))
-               .withColumn("next_k", F.lead("k").over(by_id))
-               .withColumn("A", F.col("k") - F.col("i"))
-               .withColumn("gapstart", F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1)))
-    # At a presence after a gap the compared version is the stored one revealed
-    # by the absences so far (rank A + 1), if the stored history has it.
-    pres = pres.join(stored.withColumnRenamed("id", "_sid"),
-                     F.col("gapstart") & (F.col("_sid") == F.col("id")) & (F.col("r") == F.col("A") + 1), "left")
-    has_prev = F.when(F.col("gapstart"), F.col("s_scd").isNotNull()).otherwise(F.lit(True))
-    cmp_v = F.when(F.col("gapstart"), F.col("s_v")).otherwise(F.col("prev_v"))
-    pres = (pres.withColumn("has_prev", has_prev)
-                .withColumn("same", F.coalesce(cmp_v.eqNullSafe(F.col("v")), F.lit(False)) & F.col("has_prev"))
-                .withColumn("status", F.when(~F.col("has_prev"), "new")
-                                       .when(F.col("same"), "unchanged").otherwise("changed"))
-                .withColumn("seg_start", F.col("gapstart") | ~F.col("same")))
-    pres = pres.withColumn("seg", F.sum(F.col("seg_start").cast("int")).over(
-        by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    seg = pres.groupBy("id", "seg").agg(
-        F.min("k").alias("k_s"), F.max("k").alias("k_e"),
-        F.min_by(F.struct("status", "s_scd", "v"), F.col("k")).alias("first"))
-    seg = (seg.join(F.broadcast(t_of), F.col("_tk") == F.col("k_s")).withColumnRenamed("_t", "t_start").drop("_tk")
-              .join(F.broadcast(t_of), F.col("_tk") == F.col("k_e") + 1, "left").withColumnRenamed("_t", "t_end")
-              .drop("_tk"))
-
-    # When each stored open version is first compared (c_r) and closed if not
-    # continued: c_r = r + #{presences with A < r - 1}.  Also the index of the
-    # r-th absence, a_r = r + #{presences with A < r}, which closes a version.
-    counts = (stored.join(pres.select(F.col("id").alias("_pid"), "A"), F.col("_pid") == F.col("id"), "left")
-                    .groupBy("id", "r", "s_scd")
-                    .agg(F.count_if(F.col("A") < F.col("r") - 1).alias("lt_prev"),
-                         F.count_if(F.col("A") < F.col("r")).alias("lt_r"))
-                    .withColumn("c_r", F.col("r") + F.col("lt_prev"))
-                    .withColumn("a_r", F.col("r") + F.col("lt_r")))
-    continued = seg.where(F.col("first.status") == "unchanged").where(F.col("first.s_scd").isNotNull()).select(
-        F.col("first.s_scd").alias("_cscd"), F.col("t_end").alias("_cont_end"))
-    stored_open = (counts.join(continued, F.col("_cscd") == F.col("s_scd"), "left")
-                         .join(F.broadcast(t_of), F.col("_tk") == F.col("c_r"), "left")
-                         .select("id", "r", "s_scd", "a_r",
-                                 F.when(F.col("_cscd").isNotNull(), F.col("_cont_end"))
-                                  .otherwise(F.col("_t")).alias("new_valid_to")))
-
-    # Closing absences: right after a presence, or one of the first m absences.
-    after_presence = pres.where(F.col("next_k").isNull() | (F.col("next_k") != F.col("k") + 1)).select(
-        "id", (F.col("k") + 1).alias("k"))
-    stored_absence = stored_open.select("id", F.col("a_r").alias("k"))
-    # Only absences at a crawl that exists (k <= K) close anything.
-    deletions = (after_presence.unionByName(stored_absence)
-                 .join(F.broadcast(t_of), F.col("_tk") == F.col("k"))
-                 .select("id", "k").distinct())
-    return {"presence": pres, "segments": seg, "stored_open": stored_open, "deletions": deletions}
+    seen = observations.join(F.broadcast(crawls.select("crawl_id", "k")), "crawl_id").select("k", *cols)
+    run = F.struct("k", "k_end", "absences", F.col("before").isNull().alias("returns"), F.struct(*cols).alias("v"))
+    runs = unchanged_runs(seen.repartition(task_parts(observations), "id"), cols) \
+        .groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
+    version = F.struct(F.col("_r").alias("r"), F.struct(*market.snapshot_columns).alias("version"))
+    stored = rank_open_versions(snapshot).groupBy("id").agg(F.array_sort(F.collect_list(version)).alias("stored"))
+
+    # After a gap the compared version is the stored one revealed by the
+    # absences so far (r = absences + 1), if the stored history has it.
+    def status(x: Column) -> Column:
+        old = F.get("stored", x["absences"])["version"]
+        same = F.struct(*[old[c].alias(c) for c in cols]).eqNullSafe(x["v"])
+        return F.when(~x["returns"], "changed").when(old.isNull(), "new").when(same, "unchanged").otherwise("changed")
+
+    return runs.join(stored, "id", "full_outer").withColumn("runs", F.transform("runs", lambda x: x.withField("status", status(x))))
+
+
+def _seen_before(absences: Column) -> Column:
+    """In how many crawls a listing was seen before it was absent so many times."""
+    return F.aggregate(F.filter(F.coalesce("runs", F.array()), lambda x: x["absences"] < absences), F.lit(0),
+                       lambda n, x: n + x["k_end"] - x["k"] + 1)
 
 
 def backfill(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec) -> DataFrame:
     """The snapshot obtained by applying every numbered crawl in turn, in one pass."""
-    cols = list(market.tracked_columns)
     meta = market.snapshot_columns
-    ev = backfill_events(snapshot, observations, crawls, market)
-    seg, stored_open = ev["segments"], ev["stored_open"]
-
-    opened = seg.where(F.col("first.status") != "unchanged").select(
-        scd_id(F.col("id"), F.col("t_start")).alias("scd_id"),
-        *[F.col(f"first.v.{c}").alias(c) for c in cols],
-        F.col("t_start").alias("updated_at"), F.col("t_start").alias("valid_from"),
-        F.col("t_end").alias("valid_to"))
+    types = {f.name: f.dataType for f in market.snapshot_schema().fields}
+    tracked = set(market.tracked_columns)
+
+    def opened(x: Column) -> Column:
+        values = [(x["v"][c] if c in tracked else F.lit(None).cast(types[c])).alias(c) for c in meta]
+        return F.struct(x["k"].alias("k"), (x["k_end"] + 1).alias("closed_k"), F.struct(*values).alias("version"))
+
+    def kept(s: Column) -> Column:
+        # A stored version lives on in the run that continues it; else the
+        # first crawl that is compared with it and lacks its values closes it.
+        goes_on = F.filter("runs", lambda x: x["returns"] & (x["absences"] == s["r"] - 1) & (x["status"] == "unchanged"))
+        closed = F.coalesce(F.get(goes_on, F.lit(0))["k_end"] + 1, s["r"] + _seen_before(s["r"] - 1))
+        return F.struct(F.lit(None).cast("int").alias("k"), F.when(s["version"]["scd_id"].isNotNull(), closed).alias("closed_k"),
+                        s["version"].alias("version"))
+
+    none = F.array()
+    versions = F.concat(F.transform(F.filter(F.coalesce("runs", none), lambda x: x["status"] != "unchanged"), opened),
+                        F.transform(F.coalesce("stored", none), kept))
+    time_of = lambda k, t: F.broadcast(crawls.select(F.col("k").alias(k), F.col("crawl_ts").alias(t)))
+    rows = replay(snapshot, observations, crawls, market).select(F.inline(versions)) \
+        .join(time_of("k", "_from"), "k", "left").join(time_of("closed_k", "_to"), "closed_k", "left")
+    is_new = F.col("k").isNotNull()
+    now = {"scd_id": F.when(is_new, scd_id(F.col("version.id"), F.col("_from"))).otherwise(F.col("version.scd_id")),
+           "updated_at": F.coalesce("_from", "version.updated_at"), "valid_from": F.coalesce("_from", "version.valid_from"),
+           "valid_to": F.col("_to")}
     closed = snapshot.where(F.col("valid_to").isNotNull()).select(*meta)
-    reopen = snapshot.where(F.col("valid_to").isNull()).join(
-        stored_open.select(F.col("s_scd").alias("scd_id"), "new_valid_to"), "scd_id", "left")
-    stored_now = reopen.withColumn("valid_to", F.col("new_valid_to")).select(*meta)
-    return closed.unionByName(stored_now).unionByName(opened.select(*meta))
+    return closed.unionByName(rows.select(*[now.get(c, F.col(f"version.{c}")).alias(c) for c in meta]))
 
 
 def change_log(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec) -> DataFrame:
     """Status of every id at every numbered crawl: (k, id, status)."""
-    ev = backfill_events(snapshot, observations, crawls, market)
-    seen = ev["presence"].select("k", "id", "status")
-    gone = ev["deletions"].select("k", "id", F.lit("deleted").alias("status"))
-    return seen.unionByName(gone)
+    event = lambda k, status: F.struct(k.alias("k"), status.alias("status"))
+    none = F.array()
+    runs, stored = F.coalesce("runs", none), F.coalesce("stored", none)
+    seen = F.flatten(F.transform(runs, lambda x: F.transform(
+        F.sequence(x["k"], x["k_end"]), lambda k: event(k, F.when(k == x["k"], x["status"]).otherwise("unchanged")))))
+    # An absence closes a version right after a presence, or a stored one that earlier absences revealed.
+    left = F.filter(F.transform(runs, lambda x, i: F.when(F.coalesce(F.get("runs", i + 1)["returns"], F.lit(True)), x["k_end"] + 1)),
+                    lambda k: k.isNotNull())
+    gone = F.array_distinct(F.concat(left, F.transform(stored, lambda s: s["r"] + _seen_before(s["r"]))))
+    events = F.concat(seen, F.transform(gone, lambda k: event(k, F.lit("deleted"))))
+    # Only absences at a crawl that exists (k <= K) close anything.
+    return replay(snapshot, observations, crawls, market).select("id", F.inline(events)) \
+        .join(F.broadcast(crawls.select("k")), "k", "left_semi").select("k", "id", "status")
 
 
 def clean_history(snapshot: DataFrame, market: MarketSpec, host: str | None = None,

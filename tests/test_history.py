@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from listingscope.markets import CARS, LOG_COLUMNS, RAW_TYPES
 from listingscope.operators import history as H
 from listingscope.operators import prices as PR
+from listingscope.operators.listings import unchanged_runs
 from listingscope.plans.history import number_crawls, same_versions
 from listingscope.streaming.history_stream import keep_history_current
 
@@ -187,3 +188,15 @@ def test_manifest_stream_with_late_and_repeated_manifests_equals_rebuild(spark):
                                manifests_path=arrivals, files_per_batch=1)
     want = one_pass(spark, snap.dropDuplicates(["scd_id"]), log, crawls)
     assert same_versions(got, want, CARS)
+
+
+def test_an_unchanged_listing_is_one_run(spark):
+    rows = [("a", k, p) for k, p in ((1, 5.0), (2, 5.0), (3, 6.0), (5, 6.0), (6, 6.0))] + [("b", 4, None), ("b", 5, None)]
+    runs = unchanged_runs(spark.createDataFrame(rows, "id string, k int, price double"), ["id", "price"]).collect()
+    found = sorted((r["id"], r["k"], r["k_end"], r["absences"], r["before"] and r["before"]["price"], r["price"]) for r in runs)
+    assert found == [("a", 1, 2, 0, None, 5.0), ("a", 3, 3, 0, 5.0, 6.0), ("a", 5, 6, 1, None, 6.0), ("b", 4, 5, 3, None, None)]
+
+
+def test_sightings_are_dealt_out_before_they_are_sorted(spark):
+    plan = H.tracked_per_crawl(hand_log(spark), CARS)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
