@@ -103,3 +103,9 @@ def test_restated_prices(spark):
     found = [tuple(r) for r in restated_prices(seen, snapshot, crawls, MOTORCYCLES).collect()]
     assert set(found) == expected and len(found) == len(expected) > 20
     assert restated_prices(seen, snapshot, [(1, hours(0), hours(2))], MOTORCYCLES).count() == 0
+
+
+def test_drift_takes_digests_after_the_log_is_dealt_out(spark):
+    log = spark.createDataFrame([(1, 1, 0, "a", None)], "crawl_id long, page int, position int, id string, publishedDate string")
+    plan = feed_drift(log)._jdf.queryExecution().executedPlan().toString()
+    assert "md5(" in plan and "md5(" not in plan.rsplit("Exchange", 1)[1]
