@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingscope.operators.joins import left_join_split
+from listingscope.operators.listings import task_parts
 
 
 def last_version_of_day(history: DataFrame) -> DataFrame:
@@ -100,7 +101,9 @@ def price_index(daily: DataFrame) -> DataFrame:
     has one row there, with a price above 0.  Every date between a market's
     first and last has a row; a date without matched listings changes nothing.
     """
-    one = daily.groupBy("market", "date_key", "id").agg(F.count(F.lit(1)).alias("n"), F.max("price").alias("price"))
+    # every day of a listing is in one part, for both the groups and the steps between days
+    dealt = daily.repartition(task_parts(daily, part_rows=1_000_000), "market", "id")
+    one = dealt.groupBy("market", "date_key", "id").agg(F.count(F.lit(1)).alias("n"), F.max("price").alias("price"))
     priced = one.where((F.col("n") == 1) & (F.col("price") > 0) & ~F.isnan("price"))
     days = Window.partitionBy("market", "id").orderBy("date_key")
     step = F.when(F.lag("date_key").over(days) == F.date_sub("date_key", 1), F.log("price") - F.log(F.lag("price").over(days)))

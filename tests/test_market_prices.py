@@ -85,3 +85,10 @@ def test_viewed_price_changes(spark, odd_dir):
                                      None if None in (before, after) else after - before)
     found = {r["request_id"]: tuple(r)[1:] for r in price_jobs.viewed_price_changes(spark, odd_dir).collect()}
     assert found == expected and any(v[5] for v in found.values())
+
+
+def test_all_days_of_a_listing_are_dealt_to_one_part(spark):
+    days = spark.createDataFrame([("cars", dt.date(2024, 1, 1), "a", 5.0)], "market string, date_key date, id string, price double")
+    plan = PR.price_index(days)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "id#" in line]
+    assert dealt and not any("date_key#" in line for line in dealt)
