@@ -120,13 +120,17 @@ def tracked_per_crawl(log: DataFrame, market: MarketSpec) -> DataFrame:
     return latest_per_crawl(log.select(*needed)).select("crawl_id", *cols)
 
 
-def replay(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec) -> DataFrame:
+def replay(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec,
+           parts: int | None = None) -> DataFrame:
     """Replay numbered crawls over a snapshot in one pass: one row per listing.
 
     ``snapshot``: stored versions, one row per ``scd_id``.
     ``observations``: ``crawl_id`` plus tracked columns, one row per (crawl, id).
     ``crawls``: ``crawl_id``, ``crawl_ts``, ``k`` (1..K in time order), all later
     than every time in the snapshot; small (one row per crawl).
+    ``parts``: into how many parts the listings are dealt.  A caller that knows the
+    size of the log gives it; otherwise the observations are counted, which reduces
+    the whole log once more.
 
     Returns ``id`` with two arrays.  ``runs`` holds the runs of crawls with
     unchanged values in time order: ``k``, ``k_end``, ``absences`` (crawls without
@@ -139,7 +143,8 @@ def replay(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, mark
     cols = list(market.tracked_columns)
     seen = observations.join(F.broadcast(crawls.select("crawl_id", "k")), "crawl_id").select("k", *cols)
     run = F.struct("k", "k_end", "absences", F.col("before").isNull().alias("returns"), F.struct(*cols).alias("v"))
-    runs = unchanged_runs(seen.repartition(task_parts(observations), "id"), cols) \
+    parts = parts or task_parts(observations)
+    runs = unchanged_runs(seen.repartition(parts, "id"), cols) \
         .groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
     version = F.struct(F.col("_r").alias("r"), F.struct(*market.snapshot_columns).alias("version"))
     stored = rank_open_versions(snapshot).groupBy("id").agg(F.array_sort(F.collect_list(version)).alias("stored"))
@@ -160,7 +165,8 @@ def _seen_before(absences: Column) -> Column:
                        lambda n, x: n + x["k_end"] - x["k"] + 1)
 
 
-def backfill(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec) -> DataFrame:
+def backfill(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec,
+             parts: int | None = None) -> DataFrame:
     """The snapshot obtained by applying every numbered crawl in turn, in one pass."""
     meta = market.snapshot_columns
     types = {f.name: f.dataType for f in market.snapshot_schema().fields}
@@ -182,7 +188,7 @@ def backfill(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, ma
     versions = F.concat(F.transform(F.filter(F.coalesce("runs", none), lambda x: x["status"] != "unchanged"), opened),
                         F.transform(F.coalesce("stored", none), kept))
     time_of = lambda k, t: F.broadcast(crawls.select(F.col("k").alias(k), F.col("crawl_ts").alias(t)))
-    rows = replay(snapshot, observations, crawls, market).select(F.inline(versions)) \
+    rows = replay(snapshot, observations, crawls, market, parts).select(F.inline(versions)) \
         .join(time_of("k", "_from"), "k", "left").join(time_of("closed_k", "_to"), "closed_k", "left")
     is_new = F.col("k").isNotNull()
     now = {"scd_id": F.when(is_new, scd_id(F.col("version.id"), F.col("_from"))).otherwise(F.col("version.scd_id")),
@@ -192,7 +198,8 @@ def backfill(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, ma
     return closed.unionByName(rows.select(*[now.get(c, F.col(f"version.{c}")).alias(c) for c in meta]))
 
 
-def change_log(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec) -> DataFrame:
+def change_log(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, market: MarketSpec,
+               parts: int | None = None) -> DataFrame:
     """Status of every id at every numbered crawl: (k, id, status)."""
     event = lambda k, status: F.struct(k.alias("k"), status.alias("status"))
     none = F.array()
@@ -205,7 +212,7 @@ def change_log(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame,
     gone = F.array_distinct(F.concat(left, F.transform(stored, lambda s: s["r"] + _seen_before(s["r"]))))
     events = F.concat(seen, F.transform(gone, lambda k: event(k, F.lit("deleted"))))
     # Only absences at a crawl that exists (k <= K) close anything.
-    return replay(snapshot, observations, crawls, market).select("id", F.inline(events)) \
+    return replay(snapshot, observations, crawls, market, parts).select("id", F.inline(events)) \
         .join(F.broadcast(crawls.select("k")), "k", "left_semi").select("k", "id", "status")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec, market_spec
 from listingscope.operators import history as H
-from listingscope.operators.listings import tracked_values
+from listingscope.operators.listings import task_parts, tracked_values
 from listingscope.session import checkpoint_root, work_dir
 from listingscope.sources.store import HadoopFiles, NotPublished, SnapshotStore
 from listingscope.sources.tables import (crawl_rows, manifests, rows_of_crawls, sightings, stored_snapshot,
@@ -57,6 +57,14 @@ def observations(spark: SparkSession, data_dir: str, market: MarketSpec, crawls:
     return H.tracked_per_crawl(log, market)
 
 
+def replayed(spark: SparkSession, data_dir: str, market: MarketSpec, snapshot: DataFrame, crawls: DataFrame,
+             result=H.backfill) -> DataFrame:
+    """Numbered crawls of the log applied to a snapshot: the new snapshot, or with ``H.change_log`` every status."""
+    ids = [r["crawl_id"] for r in crawls.select("crawl_id").collect()]
+    parts = task_parts(rows_of_crawls(sightings(spark, data_dir, market), ids))
+    return result(snapshot, observations(spark, data_dir, market, crawls), crawls, market, parts)
+
+
 def backfilled(spark: SparkSession, data_dir: str, market: MarketSpec, before=None) -> DataFrame:
     """The stored snapshot with every later finished crawl applied, lazily.
 
@@ -67,8 +75,7 @@ def backfilled(spark: SparkSession, data_dir: str, market: MarketSpec, before=No
     if before is not None:
         crawls = crawls.where(F.col("crawl_ts") < F.lit(before).cast("timestamp_ntz"))
     numbered = number_crawls(crawls, snapshot_max_time(snap))
-    obs = observations(spark, data_dir, market, numbered)
-    return H.backfill(snap, obs, numbered, market)
+    return replayed(spark, data_dir, market, snap, numbered)
 
 
 def published_backfill(spark: SparkSession, data_dir: str, market: MarketSpec,
@@ -83,9 +90,8 @@ def published_backfill(spark: SparkSession, data_dir: str, market: MarketSpec,
     snap = stored_snapshot(spark, data_dir, market)
     crawls = finished_crawls(spark, data_dir, market)
     numbered = number_crawls(crawls, snapshot_max_time(snap))
-    obs = observations(spark, data_dir, market, numbered)
     applied = [(r["crawl_id"], r["crawl_ts"]) for r in numbered.select("crawl_id", "crawl_ts").collect()]
-    store.publish_full(H.backfill(snap, obs, numbered, market), applied)
+    store.publish_full(replayed(spark, data_dir, market, snap, numbered), applied)
     return store.snapshot()
 
 
@@ -116,8 +122,7 @@ def apply_finished(spark: SparkSession, data_dir: str, market: MarketSpec, store
     rebuild = first or bool(done) and min(t for _, t in todo) < max(done.values())
     crawls = [*done.items(), *todo] if rebuild else todo
     numbered = number_crawls(spark.createDataFrame(crawls, "crawl_id bigint, crawl_ts timestamp_ntz"))
-    seen = observations(spark, data_dir, market, numbered)
-    history = H.backfill(base if rebuild else store.open_versions(), seen, numbered, market)
+    history = replayed(spark, data_dir, market, base if rebuild else store.open_versions(), numbered)
     (store.publish_full if rebuild else store.publish_step)(history, todo)
 
 
@@ -245,8 +250,7 @@ def crawl_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CARS
     snap = stored_snapshot(spark, data_dir, m)
     numbered = number_crawls(finished_crawls(spark, data_dir, m), snapshot_max_time(snap))
-    obs = observations(spark, data_dir, m, numbered)
-    log = H.change_log(snap, obs, numbered, m)
+    log = replayed(spark, data_dir, m, snap, numbered, H.change_log)
     counts = log.groupBy("k").agg(
         F.count_if(F.col("status") == "new").alias("new_ids"),
         F.count_if(F.col("status") == "changed").alias("changed"),

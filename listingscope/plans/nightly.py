@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from listingscope.markets import CARS, MOTORCYCLES, MarketSpec
 from listingscope.operators import history as H
 from listingscope.operators.restatements import restated_prices
-from listingscope.plans.history import lasting_store, number_crawls, observations, snapshot_max_time
+from listingscope.plans.history import lasting_store, number_crawls, replayed, snapshot_max_time
 from listingscope.sources.store import SnapshotStore
 from listingscope.sources.tables import manifests, sightings, stored_snapshot
 
@@ -79,7 +79,7 @@ def catch_up(spark: SparkSession, data_dir: str, market: MarketSpec, store: Snap
         history = base if rebuild else store.open_versions()
         if listed:
             numbered = number_crawls(spark.createDataFrame(listed, "crawl_id bigint, crawl_ts timestamp_ntz"))
-            history = H.backfill(history, observations(spark, data_dir, market, numbered), numbered, market)
+            history = replayed(spark, data_dir, market, history, numbered)
         history = history.checkpoint()
 
         before, times, counts = dict(known), [], []

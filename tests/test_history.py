@@ -200,3 +200,11 @@ def test_an_unchanged_listing_is_one_run(spark):
 def test_sightings_are_dealt_out_before_they_are_sorted(spark):
     plan = H.tracked_per_crawl(hand_log(spark), CARS)._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_a_replay_of_known_size_counts_nothing_first(spark):
+    snapshot, log, crawls = random_case(spark, 1)
+    tracked, numbered = H.tracked_per_crawl(log, CARS), number_crawls(crawl_list(spark, crawls))
+    spark.sparkContext.setJobGroup("sized-replay", "no job is expected")
+    H.backfill(snapshot, tracked, numbered, CARS, parts=7)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("sized-replay")
