@@ -143,11 +143,13 @@ def replay(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, mark
     cols = list(market.tracked_columns)
     seen = observations.join(F.broadcast(crawls.select("crawl_id", "k")), "crawl_id").select("k", *cols)
     run = F.struct("k", "k_end", "absences", F.col("before").isNull().alias("returns"), F.struct(*cols).alias("v"))
+    # Both sides are dealt alike, so they meet where they are: merging the parts again
+    # would give a task ever more runs as the log grows.
     parts = parts or task_parts(observations)
     runs = unchanged_runs(seen.repartition(parts, "id"), cols) \
         .groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
     version = F.struct(F.col("_r").alias("r"), F.struct(*market.snapshot_columns).alias("version"))
-    stored = rank_open_versions(snapshot).groupBy("id").agg(F.array_sort(F.collect_list(version)).alias("stored"))
+    stored = rank_open_versions(snapshot.repartition(parts, "id")).groupBy("id").agg(F.array_sort(F.collect_list(version)).alias("stored"))
 
     # After a gap the compared version is the stored one revealed by the
     # absences so far (r = absences + 1), if the stored history has it.

@@ -208,3 +208,9 @@ def test_a_replay_of_known_size_counts_nothing_first(spark):
     spark.sparkContext.setJobGroup("sized-replay", "no job is expected")
     H.backfill(snapshot, tracked, numbered, CARS, parts=7)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("sized-replay")
+
+
+def test_runs_and_stored_versions_meet_in_the_parts_they_were_dealt_into(spark):
+    snapshot, log, crawls = random_case(spark, 1)
+    replayed = H.replay(snapshot, H.tracked_per_crawl(log, CARS), number_crawls(crawl_list(spark, crawls)), CARS, parts=7)
+    assert replayed.rdd.getNumPartitions() == 7
