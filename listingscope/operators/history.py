@@ -145,7 +145,7 @@ def replay(snapshot: DataFrame, observations: DataFrame, crawls: DataFrame, mark
     run = F.struct("k", "k_end", "absences", F.col("before").isNull().alias("returns"), F.struct(*cols).alias("v"))
     # Both sides are dealt alike, so they meet where they are: merging the parts again
     # would give a task ever more runs as the log grows.
-    parts = parts or task_parts(observations)
+    parts = parts or task_parts(observations, most=None)
     runs = unchanged_runs(seen.repartition(parts, "id"), cols) \
         .groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
     version = F.struct(F.col("_r").alias("r"), F.struct(*market.snapshot_columns).alias("version"))

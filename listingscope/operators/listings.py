@@ -38,13 +38,15 @@ def latest_per_listing(log: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataF
                .drop("_rank"))
 
 
-def task_parts(rows: DataFrame, part_rows: int = 100_000) -> int:
+def task_parts(rows: DataFrame, part_rows: int = 100_000, most: int | None = 200) -> int:
     """Into how many parts to deal rows so that one task can sort its part in memory.
 
     It is 200 at most: up to that number Spark writes the parts without holding
-    them in memory.
+    them in memory, as rows read from large files need.  Rows that already lie in
+    small parts can be dealt into any number of them (``most=None``).
     """
-    return min(200, max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // part_rows + 1))
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // part_rows + 1)
+    return parts if most is None else min(most, parts)
 
 
 def latest_per_crawl(log: DataFrame) -> DataFrame:

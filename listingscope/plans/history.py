@@ -57,11 +57,20 @@ def observations(spark: SparkSession, data_dir: str, market: MarketSpec, crawls:
     return H.tracked_per_crawl(log, market)
 
 
+def replay_parts(spark: SparkSession, data_dir: str, market: MarketSpec, crawls: DataFrame) -> int:
+    """Into how many parts to deal the tracked values of the given crawls.
+
+    They come from the parts in which the log was reduced, which are small, so
+    their number may grow with the log and a task need not.
+    """
+    ids = [r["crawl_id"] for r in crawls.select("crawl_id").collect()]
+    return task_parts(rows_of_crawls(sightings(spark, data_dir, market), ids), most=None)
+
+
 def replayed(spark: SparkSession, data_dir: str, market: MarketSpec, snapshot: DataFrame, crawls: DataFrame,
              result=H.backfill) -> DataFrame:
     """Numbered crawls of the log applied to a snapshot: the new snapshot, or with ``H.change_log`` every status."""
-    ids = [r["crawl_id"] for r in crawls.select("crawl_id").collect()]
-    parts = task_parts(rows_of_crawls(sightings(spark, data_dir, market), ids))
+    parts = replay_parts(spark, data_dir, market, crawls)
     return result(snapshot, observations(spark, data_dir, market, crawls), crawls, market, parts)
 
 

@@ -2,6 +2,7 @@
 prices, change statuses and the manifest stream, on small hand-built logs."""
 
 import datetime as dt
+import functools
 import os
 import random
 import shutil
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 from listingscope.markets import CARS, LOG_COLUMNS, RAW_TYPES
 from listingscope.operators import history as H
 from listingscope.operators import prices as PR
-from listingscope.operators.listings import unchanged_runs
+from listingscope.operators.listings import task_parts, unchanged_runs
+from listingscope.plans import history as plans
 from listingscope.plans.history import number_crawls, same_versions
 from listingscope.streaming.history_stream import keep_history_current
 
@@ -214,3 +216,12 @@ def test_runs_and_stored_versions_meet_in_the_parts_they_were_dealt_into(spark):
     snapshot, log, crawls = random_case(spark, 1)
     replayed = H.replay(snapshot, H.tracked_per_crawl(log, CARS), number_crawls(crawl_list(spark, crawls)), CARS, parts=7)
     assert replayed.rdd.getNumPartitions() == 7
+
+
+def test_parts_of_a_rebuild_grow_with_the_log(spark, tmp_path, monkeypatch):
+    snapshot, log, crawls = random_case(spark, 1, n_ids=80)
+    write_case(spark, str(tmp_path), snapshot, log, crawls)
+    monkeypatch.setattr(plans, "task_parts", functools.partial(task_parts, part_rows=1))
+    numbered = number_crawls(crawl_list(spark, crawls))
+    parts = plans.replayed(spark, str(tmp_path), CARS, snapshot, numbered, result=lambda *given: given[-1])
+    assert parts == log.count() + 1 > 201
