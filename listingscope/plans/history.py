@@ -297,6 +297,13 @@ def same_versions(a: DataFrame, b: DataFrame, market: MarketSpec) -> bool:
     return diff.limit(1).count() == 0 and counts == [0, 0]
 
 
+def write_by_crawl(tracked: DataFrame, folder: str, crawls: int, parts: int) -> None:
+    """Write tracked values into a folder per crawl; tasks share a crawl that is large."""
+    shares = parts // max(crawls, 1) + 1
+    tracked.repartition(parts, "crawl_id", F.pmod(F.hash("id"), F.lit(shares))) \
+        .write.partitionBy("crawl_id").parquet(folder)
+
+
 def stepwise_history_replay(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply finished car crawls one at a time, publishing every intermediate snapshot.
 
@@ -313,7 +320,8 @@ def stepwise_history_replay(spark: SparkSession, data_dir: str, store_root: str
     todo = [r for r in numbered.orderBy("k").collect() if r["crawl_id"] not in done]
     # the log is read once; each step then opens the folder of its crawl
     landed = work_dir(spark, "car-replay-crawls")
-    observations(spark, data_dir, m, numbered).repartition("crawl_id").write.partitionBy("crawl_id").parquet(landed)
+    write_by_crawl(observations(spark, data_dir, m, numbered), landed, numbered.count(),
+                   replay_parts(spark, data_dir, m, numbered))
     steps = []
     for row in todo:
         tracked = spark.read.schema(m.tracked_schema()).parquet(f"{landed}/crawl_id={row['crawl_id']}")

@@ -20,6 +20,7 @@ from listingscope.operators.listings import task_parts, unchanged_runs
 from listingscope.plans import history as plans
 from listingscope.plans.history import number_crawls, same_versions
 from listingscope.streaming.history_stream import keep_history_current
+from tests.helpers import spark_rows
 
 LOG_SCHEMA = T.StructType([T.StructField(c, t) for c, t in LOG_COLUMNS]
                           + [T.StructField(c, RAW_TYPES[c]) for c in CARS.log_columns])
@@ -225,3 +226,14 @@ def test_parts_of_a_rebuild_grow_with_the_log(spark, tmp_path, monkeypatch):
     numbered = number_crawls(crawl_list(spark, crawls))
     parts = plans.replayed(spark, str(tmp_path), CARS, snapshot, numbered, result=lambda *given: given[-1])
     assert parts == log.count() + 1 > 201
+
+
+def test_a_large_crawl_is_written_by_several_tasks(spark, tmp_path):
+    _, log, crawls = random_case(spark, 1, n_ids=60, n_crawls=2)
+    tracked = H.tracked_per_crawl(log, CARS)
+    plans.write_by_crawl(tracked, str(tmp_path / "landed"), crawls=2, parts=8)
+    for t in crawls:
+        files = os.listdir(tmp_path / "landed" / f"crawl_id={crawl_id(t)}")
+        assert len([f for f in files if f.endswith(".parquet")]) > 1
+    written = spark.read.parquet(str(tmp_path / "landed")).select(*tracked.columns)
+    assert spark_rows(written) == spark_rows(tracked) != []
